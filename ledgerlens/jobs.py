@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import metrics, report, sheets
+from ledgerlens.operators import analytics, metrics, register, report, sheets
 from ledgerlens.sources import financials
 from ledgerlens.sources.tables import read_table
 
@@ -162,3 +162,92 @@ def fdic_latest_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def fdic_field_profile(spark: SparkSession, folder: str) -> DataFrame:
     return financials.field_profile(_payloads(spark, folder))
+
+
+# --- monthly analytics -------------------------------------------------------------
+
+def _banks(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "banks")
+
+
+def monthly_compliance_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.monthly_compliance_summary(_monthly(spark, folder))
+
+
+def ratio_trends(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.ratio_trends(_latest(spark, folder))
+
+
+def breach_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.breach_streaks(_monthly(spark, folder))
+
+
+def breach_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.breach_transitions(_monthly(spark, folder))
+
+
+def peer_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.peer_percentiles(_monthly(spark, folder), _banks(spark, folder))
+
+
+def top_weakest_banks(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.top_weakest_banks(_monthly(spark, folder))
+
+
+def ratio_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.ratio_histogram(_monthly(spark, folder))
+
+
+def ratio_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.ratio_volatility(_monthly(spark, folder))
+
+
+def forward_filled_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.forward_filled_calendar(_monthly(spark, folder))
+
+
+def benchmark_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.benchmark_sensitivity(_monthly(spark, folder))
+
+
+def state_peer_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.state_peer_rollup(_monthly(spark, folder), _banks(spark, folder))
+
+
+def ratio_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.ratio_outliers(_monthly(spark, folder))
+
+
+def peer_median_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.peer_median_comparison(_monthly(spark, folder), _banks(spark, folder))
+
+
+def approx_peer_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_peer_quantiles(_monthly(spark, folder), _banks(spark, folder))
+
+
+def audit_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.audit_sample(_monthly(spark, folder), _banks(spark, folder))
+
+
+# --- bank register -------------------------------------------------------------------
+
+def ultimate_parents(spark: SparkSession, folder: str) -> DataFrame:
+    return register.ultimate_parents(_banks(spark, folder))
+
+
+def group_consolidated_ratios(spark: SparkSession, folder: str) -> DataFrame:
+    parents = register.ultimate_parents(_banks(spark, folder))
+    return register.group_consolidated_ratios(_monthly(spark, folder), parents)
+
+
+def duplicate_bank_names(spark: SparkSession, folder: str) -> DataFrame:
+    return register.duplicate_bank_names(_banks(spark, folder))
+
+
+def missing_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return register.missing_reports(_banks(spark, folder), _sheets(spark, folder))
+
+
+def register_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    return register.register_consistency(_latest(spark, folder), _banks(spark, folder))
