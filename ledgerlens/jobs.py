@@ -13,7 +13,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import analytics, metrics, register, report, sheets
+from ledgerlens.operators import analytics, industry, metrics, register, report, sheets, store
+from ledgerlens.plans import runs
+from ledgerlens.session import run_dir
+from ledgerlens.sources import sheet_csv
+from ledgerlens.sources.sinks import write_csv
 from ledgerlens.sources import financials
 from ledgerlens.sources.tables import read_table
 
@@ -123,7 +127,12 @@ def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def balance_sheet_validation(spark: SparkSession, folder: str) -> DataFrame:
-    return sheets.balance_sheet_validation(_sheets(spark, folder))
+    out = run_dir(spark, "balance_sheet_validation")
+    return runs.validate_and_split(_sheets(spark, folder), f"{out}/clean", f"{out}/quarantine")
+
+
+def latest_balance_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.write_latest_sheets(_sheets(spark, folder), run_dir(spark, "latest_balance_sheets"))
 
 
 def late_submissions(spark: SparkSession, folder: str) -> DataFrame:
@@ -251,3 +260,91 @@ def missing_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def register_consistency(spark: SparkSession, folder: str) -> DataFrame:
     return register.register_consistency(_latest(spark, folder), _banks(spark, folder))
+
+
+# --- uploaded CSV files ------------------------------------------------------------------
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "sheet_lines")
+
+
+def ingest_balance_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_dir(spark, "ingest_balance_sheets")
+    return runs.ingest_balance_sheets(_lines(spark, folder), f"{out}/balance_sheets", f"{out}/rejected_lines")
+
+
+def sheet_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return sheet_csv.line_quarantine(_lines(spark, folder))
+
+
+def sheet_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return sheet_csv.file_audit(_lines(spark, folder))
+
+
+def metrics_run(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.metrics_run(_lines(spark, folder), run_dir(spark, "metrics_run"))
+
+
+# --- stored comparison and regulatory_metrics ----------------------------------------------
+
+# Load time stamped on rows by the store jobs; pass another to the operators directly.
+LOADED_AT = dt.datetime(2025, 1, 31, 6, 0, 0)
+# Month recomputed by the reprocessing job.
+REPROCESS_MONTH = dt.date(2024, 6, 1)
+
+
+def _store(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "metrics_store")
+
+
+def partitioned_comparison_write(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.write_comparison_by_month(_comparison(spark, folder), run_dir(spark, "partitioned_comparison"))
+
+
+def period_reprocess(spark: SparkSession, folder: str) -> DataFrame:
+    path = run_dir(spark, "period_reprocess")
+    raw = _sheets(spark, folder)
+    runs.write_comparison_by_month(metrics.benchmark_comparison(sheets.latest_sheets(raw)), path)
+    return runs.reprocess_month(raw, REPROCESS_MONTH, path)
+
+
+def metrics_store_dedupe(spark: SparkSession, folder: str) -> DataFrame:
+    return store.dedupe(_store(spark, folder))
+
+
+def metrics_store_unit_repair(spark: SparkSession, folder: str) -> DataFrame:
+    return store.unit_repair(_store(spark, folder))
+
+
+def metrics_store_diff(spark: SparkSession, folder: str) -> DataFrame:
+    return store.diff(_comparison(spark, folder), _store(spark, folder))
+
+
+def metrics_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    root = run_dir(spark, "metrics_store_upsert")
+    return runs.upsert_store(_sheets(spark, folder), _store(spark, folder), LOADED_AT, root)
+
+
+# --- industry figures -----------------------------------------------------------------------
+
+def financials_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    path = run_dir(spark, "financials_csv_export")
+    flat = financials.flatten_financials(_payloads(spark, folder))
+    write_csv(flat.toDF(*[financials.source_path(c) for c in flat.columns]), path)
+    return financials.read_financials_csv(spark, path)
+
+
+def industry_quarterly_averages(spark: SparkSession, folder: str) -> DataFrame:
+    return industry.industry_quarterly_averages(_payloads(spark, folder))
+
+
+def industry_benchmarks(spark: SparkSession, folder: str) -> DataFrame:
+    return industry.industry_benchmarks(_latest(spark, folder), _payloads(spark, folder))
+
+
+def state_npl_gap(spark: SparkSession, folder: str) -> DataFrame:
+    return industry.state_npl_gap(_monthly(spark, folder), _banks(spark, folder), _payloads(spark, folder))
+
+
+def fdic_quarter_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return industry.quarter_coverage(_payloads(spark, folder), _banks(spark, folder))
