@@ -74,8 +74,18 @@ def write_comparison(comparison: DataFrame, path: str) -> DataFrame:
     return _spark(comparison).read.parquet(path)
 
 
+# Database column types: bank_id as VARCHAR so that string filters push down.
+DEFAULT_COLUMN_TYPES = "bank_id VARCHAR(64)"
+
+
 def publish_comparison(
-    comparison: DataFrame, parquet_path: str, url: str, properties: dict[str, str], table: str = "benchmark_comparison"
+    comparison: DataFrame,
+    parquet_path: str,
+    url: str,
+    properties: dict[str, str],
+    table: str = "benchmark_comparison",
+    column_types: str = DEFAULT_COLUMN_TYPES,
+    read_types: str | None = None,
 ) -> DataFrame:
     """Write the comparison to Parquet and to a database table; return the database copy.
 
@@ -84,9 +94,9 @@ def publish_comparison(
     dropped and recreated.
     """
     stored = write_comparison(comparison, parquet_path)
-    jdbc.write_table(stored.withColumnRenamed("npl_ratio", "npl"), url, table, properties,
-                     column_types="bank_id VARCHAR(64)")
-    return jdbc.read_table(_spark(comparison), url, table, properties, partition_column="metric_date")
+    jdbc.write_table(stored.withColumnRenamed("npl_ratio", "npl"), url, table, properties, column_types=column_types)
+    return jdbc.read_table(_spark(comparison), url, table, properties, partition_column="metric_date",
+                           custom_schema=read_types)
 
 
 def regulatory_metrics_rows(comparison: DataFrame, loaded_at: dt.datetime) -> DataFrame:
@@ -99,13 +109,19 @@ def regulatory_metrics_rows(comparison: DataFrame, loaded_at: dt.datetime) -> Da
 
 
 def load_regulatory_metrics(
-    comparison: DataFrame, loaded_at: dt.datetime, url: str, properties: dict[str, str],
+    comparison: DataFrame,
+    loaded_at: dt.datetime,
+    url: str,
+    properties: dict[str, str],
     table: str = "regulatory_metrics",
+    column_types: str = DEFAULT_COLUMN_TYPES,
+    read_types: str | None = None,
 ) -> DataFrame:
     """Replace the database table ``regulatory_metrics`` and read it back."""
     jdbc.write_table(regulatory_metrics_rows(comparison, loaded_at), url, table, properties,
-                     column_types="bank_id VARCHAR(64)")
-    return jdbc.read_table(_spark(comparison), url, table, properties, partition_column="metric_date")
+                     column_types=column_types)
+    return jdbc.read_table(_spark(comparison), url, table, properties, partition_column="metric_date",
+                           custom_schema=read_types)
 
 
 def write_comparison_by_month(comparison: DataFrame, path: str) -> DataFrame:
@@ -138,6 +154,8 @@ def monthly_regulatory_run(
     url: str,
     properties: dict[str, str],
     loaded_at: dt.datetime,
+    column_types: str = DEFAULT_COLUMN_TYPES,
+    read_types: str | None = None,
 ) -> DataFrame:
     """The full monthly run; returns the loaded ``regulatory_metrics`` table.
 
@@ -154,9 +172,10 @@ def monthly_regulatory_run(
     write_parquet(metrics.liquidity_coverage(current), f"{out}/lcr_metrics")
     write_parquet(metrics.loan_quality(current), f"{out}/npl_metrics")
     published = publish_comparison(metrics.benchmark_comparison(current), f"{out}/benchmark_comparison",
-                                   url, properties)
+                                   url, properties, column_types=column_types, read_types=read_types)
     comparison = published.withColumnRenamed("npl", "npl_ratio")
-    return load_regulatory_metrics(comparison, loaded_at, url, properties)
+    return load_regulatory_metrics(comparison, loaded_at, url, properties,
+                                   column_types=column_types, read_types=read_types)
 
 
 def _committed_versions(spark: SparkSession, root: str) -> list[int]:
