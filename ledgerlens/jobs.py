@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import analytics, industry, metrics, register, report, sheets, store
+from ledgerlens.operators import analytics, industry, metrics, models, register, report, sheets, store
 from ledgerlens.plans import runs
 from ledgerlens.session import run_dir
 from ledgerlens.sources import sheet_csv
@@ -348,3 +348,13 @@ def state_npl_gap(spark: SparkSession, folder: str) -> DataFrame:
 
 def fdic_quarter_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return industry.quarter_coverage(_payloads(spark, folder), _banks(spark, folder))
+
+
+# --- models --------------------------------------------------------------------------------
+
+def breach_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return models.breach_forecast(_monthly(spark, folder))
+
+
+def bank_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return models.bank_profile_clusters(_monthly(spark, folder))

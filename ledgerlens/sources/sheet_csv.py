@@ -68,32 +68,45 @@ def clean_line(line: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(line, "^\ufeff", ""), "\r$", "")
 
 
+def _once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are computed once per row and then referenced by name.
+
+    A one-element lateral view keeps the optimizer from copying an expensive
+    expression (regex split, lambda over fields) into every expression that
+    reads it, and from pushing filters on it below the point where it is
+    computed.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every line with its cleaned text, kind and split fields.
 
     ``kind`` is ``header`` (line 1), ``skipped`` (blank or comment) or
     ``data``.
     """
-    text = clean_line(F.col("line"))
-    df = lines.withColumn("_text", text)
+    df = _once(lines, _text=clean_line(F.col("line")))
     kind = (
         F.when(F.col("line_no") == 1, F.lit("header"))
         .when((_strip(F.col("_text")) == "") | F.col("_text").startswith("#"), F.lit("skipped"))
         .otherwise(F.lit("data"))
     )
+    df = _once(df, kind=kind)
     fields = F.transform(F.split(F.col("_text"), _SPLIT, -1), _unquote)
-    return df.withColumn("kind", kind).withColumn(
-        "_fields", F.when(F.col("kind") == "data", fields)
-    )
+    return _once(df, _fields=F.when(F.col("kind") == "data", fields))
+
+
+def _field(i: int) -> Column:
+    """Field ``i`` (0-based) of the split line; NULL when the line is shorter."""
+    return F.get(F.col("_fields"), i)
 
 
 def _typed(df: DataFrame) -> DataFrame:
-    f = F.col("_fields")
-    bank = F.when(f[0] != "", f[0])
-    date_text = f[1]
+    bank = F.when(_field(0) != "", _field(0))
+    date_text = _field(1)
     date = F.when(date_text.rlike(_DATE), F.try_to_date(date_text, "yyyy-MM-dd"))
-    amounts = [F.when(f[2 + i].rlike(_AMOUNT), f[2 + i].try_cast("double")).alias(a) for i, a in enumerate(AMOUNTS)]
-    return df.select("*", bank.alias("bank_id"), date.alias("metric_date"), *amounts)
+    amounts = {a: F.when(_field(2 + i).rlike(_AMOUNT), _field(2 + i).try_cast("double")) for i, a in enumerate(AMOUNTS)}
+    return _once(df, bank_id=bank, metric_date=date, **amounts)
 
 
 def land_lines(lines: DataFrame) -> DataFrame:
@@ -108,16 +121,15 @@ def _any(conds: list[Column]) -> Column:
 
 def line_reasons(df: DataFrame) -> Column:
     """Sorted reasons a data line cannot land cleanly (empty when it can)."""
-    f = F.col("_fields")
-    amounts = [f[2 + i] for i in range(len(AMOUNTS))]
+    amounts = [_field(2 + i) for i in range(len(AMOUNTS))]
     checks = [
         ("bad_amount", _any([(a != "") & ~a.rlike(_AMOUNT) for a in amounts])),
         ("bad_date", F.col("metric_date").isNull()),
         ("empty_amount", _any([a == "" for a in amounts])),
-        ("empty_bank_id", f[0] == ""),
+        ("empty_bank_id", _field(0) == ""),
     ]
     per_field = F.array_compact(F.array(*[F.when(c, F.lit(n)) for n, c in checks]))
-    return F.when(F.size(f) != FIELD_COUNT, F.array(F.lit("field_count"))).otherwise(per_field)
+    return F.when(F.size("_fields") != FIELD_COUNT, F.array(F.lit("field_count"))).otherwise(per_field)
 
 
 def _reasoned(lines: DataFrame) -> DataFrame:
