@@ -24,9 +24,11 @@ _RATIO_COLUMNS = ("car", "lcr", "npl", "benchmark_car", "benchmark_lcr", "benchm
 
 def unit_repair(stored: DataFrame) -> DataFrame:
     """Divide rows loaded as percentages (``benchmark_car`` = 14.0) by 100; flag them."""
-    bad = F.coalesce(F.col("benchmark_car") == F.lit(CAR.benchmark_pct), F.lit(False))
-    fixed = {c: F.when(bad, F.col(c) / F.lit(100.0)).otherwise(F.col(c)) for c in _RATIO_COLUMNS}
-    return stored.withColumns(fixed).withColumn("repaired", bad).select(*STORE_COLUMNS, "repaired")
+    flagged = stored.withColumn(
+        "repaired", F.coalesce(F.col("benchmark_car") == F.lit(CAR.benchmark_pct), F.lit(False))
+    )
+    fixed = {c: F.when(F.col("repaired"), F.col(c) / F.lit(100.0)).otherwise(F.col(c)) for c in _RATIO_COLUMNS}
+    return flagged.withColumns(fixed).select(*STORE_COLUMNS, "repaired")
 
 
 def dedupe(stored: DataFrame) -> DataFrame:
