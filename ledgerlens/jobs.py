@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import analytics, industry, metrics, models, register, report, sheets, store
 from ledgerlens.plans import runs
+from ledgerlens.rules import AMOUNTS, KEY
 from ledgerlens.session import run_dir
-from ledgerlens.sources import sheet_csv
+from ledgerlens.sources import financials, sheet_csv
 from ledgerlens.sources.sinks import write_csv
-from ledgerlens.sources import financials
 from ledgerlens.sources.tables import read_table
 
 # Default run time of the report jobs; pass another to the operators directly.
@@ -30,7 +30,13 @@ def _sheets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _latest(spark: SparkSession, folder: str) -> DataFrame:
-    return sheets.latest_sheets(_sheets(spark, folder))
+    """Current sheets with the key, ordering columns and amounts only.
+
+    Projecting before the aggregate keeps unused columns (such as the
+    landing path) out of the Parquet scan.
+    """
+    raw = _sheets(spark, folder).select(*KEY, "submission_id", "submitted_at", *AMOUNTS)
+    return sheets.latest_sheets(raw)
 
 
 def _monthly(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +66,9 @@ def graded_ratios(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def metrics_join(spark: SparkSession, folder: str) -> DataFrame:
-    latest = _latest(spark, folder)
+    # The checkpoint is written once, keeps its hash partitioning on the key,
+    # and feeds all three metric tables, so the joins need no further shuffle.
+    latest = _latest(spark, folder).checkpoint()
     return metrics.join_metrics(
         metrics.capital_adequacy(latest), metrics.liquidity_coverage(latest), metrics.loan_quality(latest)
     )
@@ -162,7 +170,9 @@ def financials_flatten(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fdic_payload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return financials.payload_quarantine(_payloads(spark, folder)).drop("body")
+    path = run_dir(spark, "fdic_payload_quarantine")
+    financials.payload_quarantine(_payloads(spark, folder)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).drop("body")
 
 
 def fdic_latest_records(spark: SparkSession, folder: str) -> DataFrame:

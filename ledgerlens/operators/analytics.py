@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.ratios import in_breach, meets_minimum
 from ledgerlens.rules import CAR, LCR, NPL, RATIOS
-from ledgerlens.operators.sheets import with_fractions
+from ledgerlens.operators.sheets import LATEST_SHEETS_SQL, MONTHLY_VIEW_SQL, with_fractions
 
 _FRACTION = {"CAR": "car", "LCR": "lcr", "NPL": "npl"}
 
@@ -295,3 +295,154 @@ def audit_sample(monthly: DataFrame, banks: DataFrame, year: int = 2024, k: int
         .where(F.col("_rn") <= k)
         .select("bank_id", "month", "peer_group", "car")
     )
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------
+
+MONTHLY_COMPLIANCE_SUMMARY_SQL = f"""
+SELECT month, count(*) AS banks,
+       count_if(coalesce(car >= 0.08, false)) AS passing_car,
+       count_if(coalesce(lcr >= 1.0, false)) AS passing_lcr,
+       count_if(coalesce(npl < 0.05, false)) AS passing_npl,
+       count_if(coalesce(car >= 0.08, false) AND coalesce(lcr >= 1.0, false) AND coalesce(npl < 0.05, false))
+         AS all_three
+FROM ({MONTHLY_VIEW_SQL}) v GROUP BY month
+"""
+
+RATIO_TRENDS_SQL = f"""
+WITH f AS (
+  SELECT bank_id, metric_date,
+         CASE WHEN isnan(c) THEN NULL ELSE c END AS car,
+         CASE WHEN isnan(l) THEN NULL ELSE l END AS lcr,
+         CASE WHEN isnan(n) THEN NULL ELSE n END AS npl
+  FROM (SELECT *, tier1_capital / NULLIF(risk_weighted_assets, 0) AS c,
+               liquid_assets / NULLIF(cash_outflows_30d, 0) AS l,
+               non_performing_loans / NULLIF(total_loans, 0) AS n
+        FROM ({LATEST_SHEETS_SQL}) latest) x)
+SELECT bank_id, metric_date,
+       car, car - lag(car) OVER w AS car_change, avg(car) OVER w3 AS car_avg3,
+       lcr, lcr - lag(lcr) OVER w AS lcr_change, avg(lcr) OVER w3 AS lcr_avg3,
+       npl, npl - lag(npl) OVER w AS npl_change, avg(npl) OVER w3 AS npl_avg3
+FROM f
+WINDOW w AS (PARTITION BY bank_id ORDER BY metric_date),
+       w3 AS (PARTITION BY bank_id ORDER BY metric_date ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+"""
+
+_LONG_SQL = f"""
+SELECT bank_id, month, 'CAR' AS metric, car AS value FROM ({MONTHLY_VIEW_SQL}) a
+UNION ALL SELECT bank_id, month, 'LCR', lcr FROM ({MONTHLY_VIEW_SQL}) b
+UNION ALL SELECT bank_id, month, 'NPL', npl FROM ({MONTHLY_VIEW_SQL}) c
+"""
+
+BREACH_TRANSITIONS_SQL = f"""
+WITH s AS (
+  SELECT bank_id, month, metric,
+         CASE metric WHEN 'NPL' THEN value >= 0.05 WHEN 'LCR' THEN value < 1.0 ELSE value < 0.08 END AS state
+  FROM ({_LONG_SQL}) l),
+p AS (
+  SELECT *, lag(state) OVER (PARTITION BY bank_id, metric ORDER BY month) AS prev,
+         lag(month) OVER (PARTITION BY bank_id, metric ORDER BY month) AS previous_month
+  FROM s)
+SELECT bank_id, metric, month, previous_month,
+       CASE WHEN state THEN 'into_breach' ELSE 'out_of_breach' END AS direction
+FROM p WHERE state IS NOT NULL AND prev IS NOT NULL AND state <> prev
+"""
+
+BREACH_STREAKS_SQL = f"""
+WITH b AS (
+  SELECT bank_id, month, metric FROM ({_LONG_SQL}) l
+  WHERE CASE metric WHEN 'NPL' THEN value >= 0.05 WHEN 'LCR' THEN value < 1.0 ELSE value < 0.08 END),
+g AS (
+  SELECT *, (year(month) * 12 + month(month))
+            - row_number() OVER (PARTITION BY bank_id, metric ORDER BY month) AS island
+  FROM b),
+runs AS (
+  SELECT bank_id, metric, CAST(count(*) AS INTEGER) AS longest, min(month) AS streak_start,
+         max(month) AS streak_end
+  FROM g GROUP BY bank_id, metric, island)
+SELECT bank_id, metric, longest, streak_start, streak_end FROM runs
+QUALIFY row_number() OVER (PARTITION BY bank_id, metric ORDER BY longest DESC, streak_start) = 1
+"""
+
+PEER_PERCENTILES_SQL = f"""
+SELECT v.bank_id, v.month, b.peer_group, v.car,
+       CAST(rank() OVER w AS INTEGER) AS rank,
+       count(*) OVER (PARTITION BY b.peer_group, v.month) AS group_size,
+       percent_rank() OVER w AS percent_rank
+FROM ({MONTHLY_VIEW_SQL}) v JOIN banks b USING (bank_id)
+WHERE v.car IS NOT NULL
+WINDOW w AS (PARTITION BY b.peer_group, v.month ORDER BY v.car)
+"""
+
+TOP_WEAKEST_BANKS_SQL = f"""
+SELECT month, CAST(row_number() OVER (PARTITION BY month ORDER BY car, bank_id) AS INTEGER) AS position,
+       bank_id, car
+FROM ({MONTHLY_VIEW_SQL}) v WHERE car IS NOT NULL
+QUALIFY position <= 10
+"""
+
+RATIO_HISTOGRAM_SQL = f"""
+SELECT metric, CAST(floor(value * 100) AS BIGINT) AS bucket, count(*) AS count
+FROM ({_LONG_SQL}) l WHERE value IS NOT NULL GROUP BY 1, 2
+"""
+
+RATIO_VOLATILITY_SQL = f"""
+SELECT bank_id, count(*) AS months,
+       avg(car) AS car_mean, stddev_samp(car) AS car_sd,
+       avg(lcr) AS lcr_mean, stddev_samp(lcr) AS lcr_sd,
+       avg(npl) AS npl_mean, stddev_samp(npl) AS npl_sd
+FROM ({MONTHLY_VIEW_SQL}) v GROUP BY bank_id
+"""
+
+BENCHMARK_SENSITIVITY_SQL = f"""
+WITH floors AS (SELECT 6.0 + 0.5 * i AS floor_pct FROM range(21) t(i)),
+v AS (SELECT car * 100 AS p FROM ({MONTHLY_VIEW_SQL}) m WHERE car IS NOT NULL)
+SELECT floor_pct::DOUBLE AS floor_pct,
+       (SELECT count(*) FROM v WHERE p >= floor_pct) AS passing,
+       (SELECT count(*) FROM v) AS total,
+       CASE WHEN (SELECT count(*) FROM v) > 0
+            THEN (SELECT count(*) FROM v WHERE p >= floor_pct) / (SELECT count(*) FROM v) END AS share
+FROM floors
+"""
+
+STATE_PEER_ROLLUP_SQL = f"""
+WITH j AS (SELECT v.month, b.state, b.peer_group, v.car FROM ({MONTHLY_VIEW_SQL}) v JOIN banks b USING (bank_id))
+SELECT month, 'state_peer' AS level, state, peer_group, count(*) AS banks, avg(car) AS avg_car,
+       count_if(coalesce(car < 0.08, false)) AS car_breaches FROM j GROUP BY month, state, peer_group
+UNION ALL
+SELECT month, 'state', state, NULL, count(*), avg(car), count_if(coalesce(car < 0.08, false)) FROM j GROUP BY month, state
+UNION ALL
+SELECT month, 'all', NULL, NULL, count(*), avg(car), count_if(coalesce(car < 0.08, false)) FROM j GROUP BY month
+"""
+
+RATIO_OUTLIERS_SQL = f"""
+WITH v AS (SELECT bank_id, month, car FROM ({MONTHLY_VIEW_SQL}) m WHERE car IS NOT NULL),
+med AS (SELECT month, median(car) AS median FROM v GROUP BY month),
+d AS (SELECT v.*, med.median, abs(v.car - med.median) AS dev FROM v JOIN med USING (month)),
+mad AS (SELECT month, median(dev) AS mad FROM d GROUP BY month)
+SELECT bank_id, month, car, median, mad, dev / mad AS score
+FROM d JOIN mad USING (month) WHERE mad > 0 AND dev / mad > 5
+"""
+
+PEER_MEDIAN_COMPARISON_SQL = f"""
+WITH j AS (SELECT v.bank_id, v.month, b.peer_group, v.car, v.lcr, v.npl
+           FROM ({MONTHLY_VIEW_SQL}) v JOIN banks b USING (bank_id)),
+m AS (SELECT peer_group, month, median(car) AS peer_car, median(lcr) AS peer_lcr, median(npl) AS peer_npl
+      FROM j GROUP BY peer_group, month)
+SELECT bank_id, month, peer_group, car, peer_car, car - peer_car AS car_gap,
+       lcr, peer_lcr, lcr - peer_lcr AS lcr_gap, npl, peer_npl, npl - peer_npl AS npl_gap
+FROM j JOIN m USING (peer_group, month)
+"""
+
+FORWARD_FILLED_CALENDAR_SQL = f"""
+WITH v AS (SELECT bank_id, month, car, lcr, npl FROM ({MONTHLY_VIEW_SQL}) m),
+cal AS (
+  SELECT bank_id, CAST(unnest(generate_series(min(month), DATE '2024-12-01', INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM v GROUP BY bank_id HAVING min(month) <= DATE '2024-12-01'),
+src AS (
+  SELECT cal.bank_id, cal.month,
+         (SELECT max(v.month) FROM v WHERE v.bank_id = cal.bank_id AND v.month <= cal.month) AS source_month
+  FROM cal)
+SELECT src.bank_id, src.month, v.car, v.lcr, v.npl, src.source_month, src.source_month <> src.month AS filled
+FROM src JOIN v ON v.bank_id = src.bank_id AND v.month = src.source_month
+"""

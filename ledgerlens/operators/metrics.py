@@ -18,6 +18,7 @@ from ledgerlens.functions.ratios import (
     meets_minimum,
     percent_rounded,
 )
+from ledgerlens.operators.sheets import LATEST_SHEETS_SQL
 from ledgerlens.rules import CAR, KEY, LCR, NPL, RATIOS, Ratio
 
 UNITS = ("consistent", "as_written")
@@ -185,17 +186,6 @@ def npl_excess(latest: DataFrame) -> DataFrame:
 # The statements below restate what the operators compute, over tables
 # registered as views under their own names.  Tests compare both results.
 
-_TRIMMED = "trim(bank_id, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))"
-
-LATEST_SHEETS_SQL = f"""
-SELECT * REPLACE ({_TRIMMED} AS bank_id)
-FROM balance_sheets
-WHERE {_TRIMMED} IS NOT NULL AND metric_date IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY {_TRIMMED}, metric_date
-                           ORDER BY submitted_at DESC, submission_id DESC) = 1
-"""
-
-
 def _pct_sql(num: str, den: str) -> str:
     """Half-up rounding of a percentage judged on its shortest decimal text."""
     x = f"({num} / NULLIF({den}, 0) * 100.0)"
@@ -251,3 +241,56 @@ SELECT bank_id, metric_date, tier1_capital, risk_weighted_assets,
             ELSE greatest(0.0, 0.14 * risk_weighted_assets - tier1_capital) END AS shortfall_benchmark
 FROM latest
 """
+
+GRADED_RATIOS_SQL = f"""
+WITH latest AS ({LATEST_SHEETS_SQL}),
+p AS (
+  SELECT bank_id, metric_date,
+         {_pct_sql('tier1_capital', 'risk_weighted_assets')} AS car,
+         {_pct_sql('liquid_assets', 'cash_outflows_30d')} AS lcr,
+         {_pct_sql('non_performing_loans', 'total_loans')} AS npl_ratio
+  FROM latest)
+SELECT bank_id, metric_date,
+       car, CASE WHEN car >= 14 THEN 'PASS' ELSE 'FAIL' END AS car_status, coalesce(car >= 8, false) AS car_min_ok,
+       lcr, CASE WHEN lcr >= 120 THEN 'PASS' ELSE 'FAIL' END AS lcr_status, coalesce(lcr >= 100, false) AS lcr_min_ok,
+       npl_ratio, CASE WHEN npl_ratio <= 1.5 THEN 'PASS' ELSE 'FAIL' END AS npl_status,
+       coalesce(npl_ratio < 5, false) AS npl_min_ok,
+       14.0::DOUBLE AS benchmark_car, 120.0::DOUBLE AS benchmark_lcr, 1.5::DOUBLE AS benchmark_npl
+FROM p
+"""
+
+METRICS_JOIN_SQL = f"""
+SELECT bank_id, metric_date, car, lcr, npl_ratio FROM ({GRADED_RATIOS_SQL}) g
+"""
+
+BENCHMARK_COMPARISON_AS_WRITTEN_SQL = f"""
+SELECT bank_id, metric_date, car, lcr, npl_ratio,
+       0.14::DOUBLE AS benchmark_car, 1.2::DOUBLE AS benchmark_lcr, 0.015::DOUBLE AS benchmark_npl,
+       car - 0.14::DOUBLE AS car_delta, lcr - 1.2::DOUBLE AS lcr_delta, npl_ratio - 0.015::DOUBLE AS npl_delta,
+       CAST(car >= 0.08 AS VARCHAR) AS car_status, CAST(lcr >= 1.0 AS VARCHAR) AS lcr_status
+FROM ({GRADED_RATIOS_SQL}) g
+"""
+
+LIQUIDITY_GAP_SQL = f"""
+WITH latest AS ({LATEST_SHEETS_SQL})
+SELECT bank_id, metric_date, liquid_assets, cash_outflows_30d,
+       CASE WHEN liquid_assets IS NULL OR cash_outflows_30d IS NULL
+              OR isnan(liquid_assets) OR isnan(cash_outflows_30d) THEN NULL
+            ELSE greatest(0.0, 1.0 * cash_outflows_30d - liquid_assets) END AS gap_min,
+       CASE WHEN liquid_assets IS NULL OR cash_outflows_30d IS NULL
+              OR isnan(liquid_assets) OR isnan(cash_outflows_30d) THEN NULL
+            ELSE greatest(0.0, 1.2 * cash_outflows_30d - liquid_assets) END AS gap_benchmark
+FROM latest
+"""
+
+NPL_EXCESS_SQL = f"""
+WITH latest AS ({LATEST_SHEETS_SQL})
+SELECT bank_id, metric_date, non_performing_loans, total_loans,
+       CASE WHEN non_performing_loans IS NULL OR total_loans IS NULL
+              OR isnan(non_performing_loans) OR isnan(total_loans) THEN NULL
+            ELSE greatest(0.0, non_performing_loans - 0.05 * total_loans) END AS excess_guideline,
+       CASE WHEN non_performing_loans IS NULL OR total_loans IS NULL
+              OR isnan(non_performing_loans) OR isnan(total_loans) THEN NULL
+            ELSE greatest(0.0, non_performing_loans - 0.015 * total_loans) END AS excess_benchmark
+FROM latest
+"""

@@ -318,3 +318,97 @@ def submission_delay_percentiles(sheets: DataFrame, accuracy: int = 10000) -> Da
         .agg(F.count(F.lit(1)).alias("n"), p.alias("_p"))
         .select("bank_id", "n", F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p90"))
     )
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------
+# Statements restating these operators over tables registered as views under
+# their own names; tests compare both results.
+
+_TRIMMED = "trim(bank_id, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))"
+
+LATEST_SHEETS_SQL = f"""
+SELECT * REPLACE ({_TRIMMED} AS bank_id)
+FROM balance_sheets
+WHERE {_TRIMMED} IS NOT NULL AND metric_date IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY {_TRIMMED}, metric_date
+                           ORDER BY submitted_at DESC, submission_id DESC) = 1
+"""
+
+# One sheet per bank and month with NaN-free fractions car, lcr, npl.
+MONTHLY_VIEW_SQL = f"""
+SELECT bank_id, month, metric_date,
+       CASE WHEN isnan(c) THEN NULL ELSE c END AS car,
+       CASE WHEN isnan(l) THEN NULL ELSE l END AS lcr,
+       CASE WHEN isnan(n) THEN NULL ELSE n END AS npl,
+       tier1_capital, risk_weighted_assets, liquid_assets, cash_outflows_30d, non_performing_loans, total_loans
+FROM (
+  SELECT *, CAST(date_trunc('month', metric_date) AS DATE) AS month,
+         tier1_capital / NULLIF(risk_weighted_assets, 0) AS c,
+         liquid_assets / NULLIF(cash_outflows_30d, 0) AS l,
+         non_performing_loans / NULLIF(total_loans, 0) AS n
+  FROM ({LATEST_SHEETS_SQL}) latest
+  QUALIFY row_number() OVER (PARTITION BY bank_id, date_trunc('month', metric_date) ORDER BY metric_date DESC) = 1
+) v
+"""
+
+LATEST_BALANCE_SHEETS_SQL = f"""
+SELECT l.bank_id, l.metric_date, l.submission_id, l.tier1_capital, l.risk_weighted_assets, l.liquid_assets,
+       l.cash_outflows_30d, l.non_performing_loans, l.total_loans, l.submitted_at, l.source_file,
+       v.versions
+FROM ({LATEST_SHEETS_SQL}) l
+JOIN (SELECT {_TRIMMED} AS bank_id, metric_date, count(DISTINCT submission_id) AS versions
+      FROM balance_sheets WHERE {_TRIMMED} IS NOT NULL AND metric_date IS NOT NULL GROUP BY 1, 2) v
+  USING (bank_id, metric_date)
+"""
+
+DUPLICATE_KEY_REPORT_SQL = """
+SELECT bank_id, metric_date, count(*) AS rows, count(DISTINCT submission_id) AS submissions,
+       count(*) * count(*) * count(*) AS join_rows
+FROM balance_sheets
+WHERE bank_id IS NOT NULL AND metric_date IS NOT NULL
+GROUP BY bank_id, metric_date
+HAVING count(*) > 1
+"""
+
+REDELIVERY_REPORT_SQL = """
+SELECT submission_id, any_value(bank_id) AS bank_id, any_value(metric_date) AS metric_date,
+       count(*) AS copies,
+       count(DISTINCT (bank_id, metric_date, tier1_capital, risk_weighted_assets, liquid_assets,
+                       cash_outflows_30d, non_performing_loans, total_loans, submitted_at, source_file)) = 1
+         AS identical
+FROM balance_sheets
+GROUP BY submission_id
+HAVING count(*) > 1
+"""
+
+DATA_QUALITY_SCORECARD_SQL = f"""
+SELECT {_TRIMMED} AS bank_id,
+       count(*) AS rows,
+       count(DISTINCT submission_id) AS submissions,
+       count(DISTINCT metric_date) AS periods,
+       count(*) - count(DISTINCT submission_id) AS redelivered,
+       count(DISTINCT CASE WHEN metric_date IS NOT NULL THEN submission_id END) - count(DISTINCT metric_date)
+         AS revisions,
+       count_if(tier1_capital IS NULL OR risk_weighted_assets IS NULL OR liquid_assets IS NULL
+                OR cash_outflows_30d IS NULL OR non_performing_loans IS NULL OR total_loans IS NULL)
+         AS null_amount_rows,
+       count_if(risk_weighted_assets = 0 OR cash_outflows_30d = 0 OR total_loans = 0) AS zero_divisor_rows,
+       count_if(isnan(tier1_capital) OR isnan(risk_weighted_assets) OR isnan(liquid_assets)
+                OR isnan(cash_outflows_30d) OR isnan(non_performing_loans) OR isnan(total_loans)) AS nan_rows
+FROM balance_sheets
+WHERE bank_id IS NOT NULL
+GROUP BY 1
+"""
+
+LATE_SUBMISSIONS_SQL = f"""
+WITH subs AS (
+  SELECT DISTINCT submission_id, {_TRIMMED} AS bank_id, metric_date, submitted_at
+  FROM balance_sheets WHERE metric_date IS NOT NULL),
+ranked AS (
+  SELECT *, date_diff('day', metric_date, CAST(submitted_at AS DATE)) AS delay_days,
+         bank_id IS NOT NULL AND row_number() OVER (PARTITION BY bank_id, metric_date
+                                                    ORDER BY submitted_at, submission_id) > 1 AS is_revision
+  FROM subs)
+SELECT submission_id, bank_id, metric_date, submitted_at, CAST(delay_days AS INTEGER) AS delay_days, is_revision
+FROM ranked WHERE delay_days > 45
+"""
