@@ -31,6 +31,21 @@ def ingest_balance_sheets(lines: DataFrame, landed_path: str, rejected_path: str
     return _spark(lines).read.parquet(landed_path)
 
 
+def ingest_csv_files(spark: SparkSession, src: str, dst: str, *, infer: bool = False) -> DataFrame:
+    """Land balance-sheet CSV files (with a header) as Parquet, replacing ``dst``.
+
+    By default the explicit schema is used, so identifiers keep their
+    leading zeros and no inference pass reads the files; ``infer=True``
+    restores type inference.
+    """
+    if infer:
+        df = spark.read.csv(src, header=True, inferSchema=True)
+    else:
+        df = sheet_csv.read_balance_sheet_csv(spark, src)
+    write_parquet(df, dst)
+    return spark.read.parquet(dst)
+
+
 def metrics_run(lines: DataFrame, out: str) -> DataFrame:
     """Short monthly run: land the uploads, then write the three graded ratio tables.
 
@@ -99,12 +114,17 @@ def publish_comparison(
                            custom_schema=read_types)
 
 
-def regulatory_metrics_rows(comparison: DataFrame, loaded_at: dt.datetime) -> DataFrame:
-    """Comparison rows cut to the dashboard table's columns and stamped with the load time."""
+def regulatory_metrics_rows(comparison: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
+    """Comparison rows cut to the dashboard table's columns and stamped with the load time.
+
+    Pass ``loaded_at`` for repeatable loads; without it the query's local
+    time is used, as a column default would.
+    """
+    stamp = F.lit(loaded_at).cast("timestamp_ntz") if loaded_at is not None else F.localtimestamp()
     return comparison.select(
         "bank_id", "metric_date", "car", "lcr", F.col("npl_ratio").alias("npl"),
         "benchmark_car", "benchmark_lcr", "benchmark_npl",
-        F.lit(loaded_at).cast("timestamp_ntz").alias("created_at"),
+        stamp.alias("created_at"),
     )
 
 
