@@ -35,9 +35,15 @@ def asof_join(
 ) -> DataFrame:
     """Attach to each left row the right row with the latest ``right_date`` <= ``left_date``.
 
-    ``right`` must hold at most one row per (keys, right_date).  Left rows
-    with no earlier right row get NULLs.  Right columns other than the keys
-    keep their names; ``right_date`` is kept too.
+    ``right`` must hold at most one row per (keys, right_date), and the keys
+    must be low-cardinality codes (a state, or none).  Left rows with no
+    earlier right row get NULLs.  Right columns other than the keys keep their
+    names; ``right_date`` is kept too.
+
+    The day table joins on (keys, date), which spreads the left side over
+    all partitions whatever the strategy.  The "after the last quarter" table
+    holds one row per key value, so it is broadcast: joined on the keys alone
+    it would otherwise send every left row with the same key to one task.
     """
     out_columns = list(left.columns)
     if not keys:
@@ -51,7 +57,7 @@ def asof_join(
         F.struct(*values).alias("_v"),
     )
     last = ranged.where(F.col("_until").isNull()).select(*keys, F.struct(*values).alias("_last"))
-    joined = left.join(days, [*keys, left_date], "left").join(last, keys, "left")
+    joined = left.join(days, [*keys, left_date], "left").join(F.broadcast(last), keys, "left")
     after_last = F.col(f"_last.{right_date}") <= F.col(left_date)
     chosen = F.coalesce(F.col("_v"), F.when(after_last, F.col("_last")))
     return joined.select(*out_columns, *[chosen.getField(c).alias(c) for c in values])

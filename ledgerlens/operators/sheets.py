@@ -3,10 +3,11 @@
 Submissions arrive with exact re-deliveries (same ``submission_id``), later
 revisions of a bank period and padded or missing identifiers.  These
 operators pick the current version of each bank period and report on the
-submission history.  Every "latest row per key" is a grouped ``max_by`` so
-that Spark combines rows map-side before the shuffle: a hot key (one bank
-resubmitting the same period many times) is reduced in each map task instead
-of landing whole on one reducer.
+submission history.  Every "latest row per key" is a ranking filter that
+Spark applies map-side before the shuffle (partial window group limit), and
+every count is a partial aggregate: a hot key (one bank resubmitting the same
+period many times) is reduced in each map task instead of landing whole on
+one reducer.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.ratios import nan_as_null, safe_ratio
+from ledgerlens.functions.rows import first_per_key
 from ledgerlens.functions.text import month_start, strip_blanks
 from ledgerlens.rules import AMOUNTS, DENOMINATORS, KEY, RATIOS
 
@@ -42,21 +44,12 @@ def latest_sheets(sheets: DataFrame, *, with_versions: bool = False) -> DataFram
     """
     rest = [c for c in sheets.columns if c not in KEY]
     keyed = clean_keys(sheets)
-    pick = F.max_by(F.struct(*rest), F.struct("submitted_at", "submission_id")).alias("_row")
+    latest = first_per_key(keyed, list(KEY), [F.desc("submitted_at"), F.desc("submission_id")])
+    latest = latest.select(*KEY, *rest)
     if not with_versions:
-        return keyed.groupBy(*KEY).agg(pick).select(*KEY, *[F.col(f"_row.{c}").alias(c) for c in rest])
-    # Collapse copies first (map-side), then count versions and pick the latest.
-    per_submission = keyed.groupBy(*KEY, "submission_id").agg(
-        F.max_by(F.struct(*rest), F.struct("submitted_at")).alias("_row")
-    )
-    return (
-        per_submission.groupBy(*KEY)
-        .agg(
-            F.max_by(F.col("_row"), F.struct("_row.submitted_at", "_row.submission_id")).alias("_row"),
-            F.count(F.lit(1)).alias("versions"),
-        )
-        .select(*KEY, *[F.col(f"_row.{c}").alias(c) for c in rest], "versions")
-    )
+        return latest
+    versions = keyed.groupBy(*KEY).agg(F.count_distinct("submission_id").alias("versions"))
+    return latest.join(versions, list(KEY))
 
 
 def monthly_view(latest: DataFrame) -> DataFrame:
@@ -66,11 +59,9 @@ def monthly_view(latest: DataFrame) -> DataFrame:
     daily contribute their last report of each month.
     """
     rest = [c for c in latest.columns if c not in ("bank_id", "metric_date")]
-    return (
-        latest.withColumn("month", month_start("metric_date"))
-        .groupBy("bank_id", "month")
-        .agg(F.max_by(F.struct("metric_date", *rest), F.col("metric_date")).alias("_row"))
-        .select("bank_id", "month", *[F.col(f"_row.{c}").alias(c) for c in ["metric_date", *rest]])
+    dated = latest.withColumn("month", month_start("metric_date"))
+    return first_per_key(dated, ["bank_id", "month"], [F.desc("metric_date")]).select(
+        "bank_id", "month", "metric_date", *rest
     )
 
 
@@ -90,12 +81,7 @@ def with_fractions(df: DataFrame, *, nan_to_null: bool = True, npl_name: str = "
 
 def distinct_submissions(sheets: DataFrame) -> DataFrame:
     """One row per ``submission_id``; copies are identical, so any copy serves."""
-    rest = [c for c in sheets.columns if c != "submission_id"]
-    return (
-        sheets.groupBy("submission_id")
-        .agg(F.max_by(F.struct(*rest), F.struct(*rest)).alias("_row"))
-        .select("submission_id", *[F.col(f"_row.{c}").alias(c) for c in rest])
-    )
+    return first_per_key(sheets, ["submission_id"], [F.col("submitted_at")])
 
 
 def redelivery_report(sheets: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.ratios import safe_ratio
+from ledgerlens.functions.rows import first_per_key
 from ledgerlens.rules import CAR, KEY, LCR, NPL, RATIOS
 
 STORE_COLUMNS = (
@@ -36,15 +37,12 @@ def dedupe(stored: DataFrame) -> DataFrame:
 
     NULL ranks lowest and NaN highest (Spark's ordering of doubles), and the
     remaining columns break any leftover tie, so the result does not depend on
-    input order.  A grouped ``max_by`` combines repeats map-side.
+    input order.  The ranking filter keeps one row per key in each map task
+    before the shuffle.
     """
-    order = F.struct("created_at", "car", "lcr", "npl", "benchmark_car", "benchmark_lcr", "benchmark_npl")
-    rest = [c for c in STORE_COLUMNS if c not in KEY]
-    return (
-        stored.groupBy(*KEY)
-        .agg(F.max_by(F.struct(*rest), order).alias("_r"))
-        .select(*KEY, *[F.col(f"_r.{c}").alias(c) for c in rest])
-    )
+    order = [F.desc_nulls_last(c) for c in
+             ("created_at", "car", "lcr", "npl", "benchmark_car", "benchmark_lcr", "benchmark_npl")]
+    return first_per_key(stored, list(KEY), order).select(*STORE_COLUMNS)
 
 
 def new_rows(latest: DataFrame, loaded_at: dt.datetime) -> DataFrame:
