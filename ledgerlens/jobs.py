@@ -66,9 +66,9 @@ def graded_ratios(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def metrics_join(spark: SparkSession, folder: str) -> DataFrame:
-    # The checkpoint is written once, keeps its hash partitioning on the key,
-    # and feeds all three metric tables, so the joins need no further shuffle.
-    latest = _latest(spark, folder).checkpoint()
+    # Each metric table scans only its own amounts; their ranking filters are
+    # hash-partitioned on the key, so the joins add no further shuffle.
+    latest = _latest(spark, folder)
     return metrics.join_metrics(
         metrics.capital_adequacy(latest), metrics.liquidity_coverage(latest), metrics.loan_quality(latest)
     )
