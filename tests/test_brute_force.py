@@ -237,3 +237,121 @@ def test_quarter_coverage(spark, folder):
         assert row.registered == len(registered)
         assert row.covered == sum(1 for b in registered if b["cert"] in seen)
         assert row.unknown == len(seen - certs)
+
+
+HEADER = ("bank_id,metric_date,tier1_capital,risk_weighted_assets,liquid_assets,"
+          "cash_outflows_30d,non_performing_loans,total_loans")
+
+
+def _fields(text):
+    parts, cur, quoted = [], "", False
+    for ch in text:
+        if ch == '"':
+            quoted = not quoted
+            cur += ch
+        elif ch == "," and not quoted:
+            parts.append(cur)
+            cur = ""
+        else:
+            cur += ch
+    parts.append(cur)
+    out = []
+    for p in parts:
+        p = p.strip(BLANKS)
+        if len(p) >= 2 and p[0] == '"' and p[-1] == '"':
+            p = p[1:-1].replace('""', '"')
+        out.append(p.strip(BLANKS))
+    return out
+
+
+def test_upload_audit_and_quarantine(spark, folder):
+    amount = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?")
+    files, quarantine = {}, []
+    for r in sorted(table(folder, "sheet_lines"), key=lambda r: (r["file_name"], r["line_no"])):
+        f = files.setdefault(r["file_name"], {"lines": 0, "bom": False, "crlf": True, "header": False,
+                                               "skipped": 0, "landed": 0, "rejected": 0, "clean": 0, "texts": []})
+        line = r["line"]
+        f["lines"] += 1
+        f["crlf"] = f["crlf"] and line.endswith("\r")
+        text = line[1:] if line.startswith("\ufeff") else line
+        text = text[:-1] if text.endswith("\r") else text
+        if r["line_no"] == 1:
+            f["bom"] = line.startswith("\ufeff")
+            f["header"] = text == HEADER
+            continue
+        if text.strip(BLANKS) == "" or text.startswith("#"):
+            f["skipped"] += 1
+            continue
+        f["texts"].append(line)
+        fields = _fields(text)
+        if len(fields) != 8:
+            f["rejected"] += 1
+            quarantine.append((r["file_name"], r["line_no"], line, ["field_count"]))
+            continue
+        f["landed"] += 1
+        try:
+            bad_date = not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", fields[1]) or not dt.date.fromisoformat(fields[1])
+        except ValueError:
+            bad_date = True
+        reasons = [
+            ("bad_amount", any(a != "" and not amount.fullmatch(a) for a in fields[2:])),
+            ("bad_date", bad_date),
+            ("empty_amount", any(a == "" for a in fields[2:])),
+            ("empty_bank_id", fields[0] == ""),
+        ]
+        codes = [c for c, hit in reasons if hit]
+        if codes:
+            quarantine.append((r["file_name"], r["line_no"], line, codes))
+        else:
+            f["clean"] += 1
+    want = [(name, f["lines"], f["bom"], f["crlf"], f["header"], f["skipped"], f["landed"], f["rejected"],
+             f["clean"], len(f["texts"]) - len(set(f["texts"]))) for name, f in files.items()]
+    same_rows(jobs.sheet_file_audit(spark, folder).collect(), want)
+    same_rows(jobs.sheet_line_quarantine(spark, folder).collect(), quarantine)
+
+
+def test_store_diff_and_upsert(spark, folder):
+    stored = table(folder, "metrics_store")
+    repaired = []
+    for r in stored:
+        r = dict(r)
+        if r["benchmark_car"] == 14.0:
+            for c in ("car", "lcr", "npl", "benchmark_car", "benchmark_lcr", "benchmark_npl"):
+                r[c] = None if r[c] is None else r[c] / 100
+        repaired.append(r)
+
+    def rank(v):
+        return (0, 0.0) if v is None else ((2, 0.0) if math.isnan(v) else (1, v))
+
+    best = {}
+    for r in repaired:
+        key = (r["bank_id"], r["metric_date"])
+        order = (r["created_at"], rank(r["car"]), rank(r["lcr"]), rank(r["npl"]))
+        if key not in best or order > best[key][0]:
+            best[key] = (order, r)
+    new = {(r.bank_id, r.metric_date): r for r in jobs.benchmark_comparison(spark, folder).collect()}
+
+    def differs(a, b):
+        if a is None or b is None:
+            return (a is None) != (b is None)
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) != math.isnan(b)
+        scale = max(abs(a), abs(b))
+        return scale != 0 and abs(a - b) / scale > 1e-9
+
+    want = []
+    for key in set(best) | set(new):
+        old = best.get(key, (None, None))[1]
+        cur = new.get(key)
+        o = (old["car"], old["lcr"], old["npl"]) if old else (None, None, None)
+        n = (cur.car, cur.lcr, cur.npl_ratio) if cur else (None, None, None)
+        status = ("new" if old is None else "missing" if cur is None
+                  else "changed" if any(differs(a, b) for a, b in zip(o, n)) else "same")
+        want.append((*key, status, o[0], n[0], o[1], n[1], o[2], n[2]))
+    same_rows(jobs.metrics_store_diff(spark, folder).collect(), want)
+
+    upserted = jobs.metrics_store_upsert(spark, folder).collect()
+    kept = [r for r in stored if (r["bank_id"], r["metric_date"]) not in new]
+    assert len(upserted) == len(kept) + len(new)
+    fresh = {(r.bank_id, r.metric_date): r for r in upserted if r.created_at == jobs.LOADED_AT}
+    assert set(fresh) == set(new)
