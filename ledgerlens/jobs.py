@@ -18,7 +18,6 @@ from ledgerlens.plans import runs
 from ledgerlens.rules import AMOUNTS, KEY
 from ledgerlens.session import run_dir
 from ledgerlens.sources import financials, sheet_csv
-from ledgerlens.sources.sinks import write_csv
 from ledgerlens.sources.tables import read_table
 
 # Default run time of the report jobs; pass another to the operators directly.
@@ -339,8 +338,7 @@ def metrics_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def financials_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     path = run_dir(spark, "financials_csv_export")
-    flat = financials.flatten_financials(_payloads(spark, folder))
-    write_csv(flat.toDF(*[financials.source_path(c) for c in flat.columns]), path)
+    financials.write_financials_csv(financials.flatten_financials(_payloads(spark, folder)), path)
     return financials.read_financials_csv(spark, path)
 
 

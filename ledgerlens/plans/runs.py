@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.text import month_start
 from ledgerlens.operators import metrics, sheets, store
 from ledgerlens.sources import financials, jdbc, sheet_csv
-from ledgerlens.sources.sinks import replace_partitions, write_csv, write_parquet
+from ledgerlens.sources.sinks import replace_partitions, write_parquet
 
 
 def _spark(df: DataFrame) -> SparkSession:
@@ -176,22 +176,27 @@ def monthly_regulatory_run(
     loaded_at: dt.datetime,
     column_types: str = DEFAULT_COLUMN_TYPES,
     read_types: str | None = None,
+    units: str = "consistent",
 ) -> DataFrame:
     """The full monthly run; returns the loaded ``regulatory_metrics`` table.
 
+    ``units`` chooses how ratios reach the comparison: ``consistent`` passes
+    unrounded fractions, ``as_written`` the rounded percentages of the metric
+    tables (which the fraction benchmarks then misjudge).
+
     Steps, each replacing its output: flattened financials as CSV, the three
     metric tables, the comparison as Parquet and in the database, then the
     dashboard table.  A rerun after a failed step redoes the steps and ends
     with the same outputs.
     """
-    write_csv(financials.flatten_financials(payloads), f"{out}/fdic_benchmark")
+    financials.write_financials_csv(financials.flatten_financials(payloads), f"{out}/fdic_benchmark")
     latest = sheets.latest_sheets(raw)
     write_parquet(latest, f"{out}/balance_sheets")
     current = _spark(raw).read.parquet(f"{out}/balance_sheets")
     write_parquet(metrics.capital_adequacy(current), f"{out}/car_metrics")
     write_parquet(metrics.liquidity_coverage(current), f"{out}/lcr_metrics")
     write_parquet(metrics.loan_quality(current), f"{out}/npl_metrics")
-    published = publish_comparison(metrics.benchmark_comparison(current), f"{out}/benchmark_comparison",
+    published = publish_comparison(metrics.benchmark_comparison(current, units), f"{out}/benchmark_comparison",
                                    url, properties, column_types=column_types, read_types=read_types)
     comparison = published.withColumnRenamed("npl", "npl_ratio")
     return load_regulatory_metrics(comparison, loaded_at, url, properties,

@@ -87,11 +87,9 @@ def test_field_profile(spark):
 
 
 def test_csv_round_trip(spark, tmp_path):
-    from ledgerlens.sources.sinks import write_csv
-
     flat = financials.flatten_financials(payloads(spark))
     path = str(tmp_path / "fdic")
-    write_csv(flat.toDF(*[financials.source_path(c) for c in flat.columns]), path)
+    financials.write_financials_csv(flat, path)
     back = financials.read_financials_csv(spark, path)
     assert sorted(back.collect()) == sorted(flat.collect())
     header = [p for p in (tmp_path / "fdic").iterdir() if p.name.startswith("part-")][0].read_text().splitlines()[0]
