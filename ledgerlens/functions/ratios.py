@@ -84,12 +84,15 @@ def percent_label(value: Column) -> Column:
     """Text such as ``16.0%`` or ``133.33%`` for a value rounded to 2 places.
 
     The shortest decimal that reads back as the same double, with at least one
-    digit after the point and never an exponent.  NULL and NaN give NULL.
+    digit after the point and never an exponent.  Spark's text of a double is
+    already the shortest form; only magnitudes written with an exponent
+    (10 million and more) are rewritten through a 2-place decimal.  NULL and
+    NaN give NULL.
     """
-    as_decimal = value.try_cast("decimal(38,2)").cast("string")
-    trimmed = F.regexp_replace(as_decimal, r"0+$", "")
-    text = F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
-    text = F.coalesce(text, value.cast("string"))
+    text = value.cast("string")
+    as_decimal = F.regexp_replace(value.try_cast("decimal(38,2)").cast("string"), r"0+$", "")
+    plain = F.when(as_decimal.endswith("."), F.concat(as_decimal, F.lit("0"))).otherwise(as_decimal)
+    text = F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
     return F.when(value.isNull() | F.isnan(value), F.lit(None).cast("string")).otherwise(
         F.concat(text, F.lit("%"))
     )
