@@ -24,3 +24,24 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/ledgerlens/{job}/{uuid.uuid4().hex}"
+
+
+def scale_settings(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Session settings for a run reading about ``input_bytes`` of Parquet.
+
+    Scan splits and shuffle partitions target ``partition_bytes`` each, so a
+    task's share fits in executor memory; adaptive execution then coalesces
+    small shuffle partitions, splits skewed ones and broadcasts join sides
+    whose measured size is small.  The shuffle partition count is kept
+    between 200 and 50,000: the ratio jobs shuffle narrow, de-duplicated rows
+    that are far smaller than their input.
+    """
+    shuffle = min(50_000, max(200, input_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle),
+    }
