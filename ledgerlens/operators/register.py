@@ -25,6 +25,10 @@ def ultimate_parents(banks: DataFrame, max_rounds: int | None = None) -> DataFra
     that never reach a bank without a registered parent lie on or lead into a
     cycle.  Each round is checkpointed to the shared checkpoint folder so that
     lineage stays short and lost executors only redo one round.
+
+    Rounds stop early: after round i every bank within 2**i links of its root
+    is resolved, and distances along a chain are contiguous, so a round that
+    resolves no new bank shows that every bank still pending is cycle-bound.
     """
     registered = banks.select("bank_id").distinct()
     links = (
@@ -42,7 +46,10 @@ def ultimate_parents(banks: DataFrame, max_rounds: int | None = None) -> DataFra
     roots = state.where("is_root").select(F.col("bank_id").alias("ptr"), F.lit(True).alias("_resolved"))
     n = state.count()
     rounds = max_rounds if max_rounds is not None else max(1, math.ceil(math.log2(n + 1)) + 1)
+    pending = state.join(roots, "ptr", "left_anti").count()
     for _ in range(rounds):
+        if pending == 0:
+            break
         target = state.select(
             F.col("bank_id").alias("ptr"), F.col("ptr").alias("_ptr2"), F.col("dist").alias("_dist2")
         )
@@ -56,9 +63,10 @@ def ultimate_parents(banks: DataFrame, max_rounds: int | None = None) -> DataFra
             )
             .checkpoint()
         )
-        pending = state.join(roots, "ptr", "left_anti").limit(1).count()
-        if pending == 0:
+        still = state.join(roots, "ptr", "left_anti").count()
+        if still == pending:
             break
+        pending = still
     resolved = state.join(roots, "ptr", "left")
     ok = F.coalesce(F.col("_resolved"), F.lit(False))
     return resolved.select(
