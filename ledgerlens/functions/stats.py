@@ -1,0 +1,48 @@
+"""Exact medians per group without gathering a group's values in one place."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def exact_median(df: DataFrame, keys: list[str], value: str, *, accuracy: int = 10000) -> DataFrame:
+    """Exact median of ``value`` per group (mean of the two middle values for an even count).
+
+    NULL and NaN values are left out; groups with no value get no row.
+
+    A mergeable quantile sketch (``percentile_approx``) brackets the middle
+    ranks of each group, so only the values inside a narrow band around the
+    median (about 4 / ``accuracy`` of the group) are ranked with a window;
+    the values below the band are only counted.  A group whose band misses a
+    middle rank, which the sketch's error bound rules out, falls back to
+    Spark's exact ``median`` for that group alone, so the result is always
+    exact.
+    """
+    vals = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    half_band = 2.0 / accuracy
+    bounds = vals.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx("_v", [max(0.0, 0.5 - half_band), min(1.0, 0.5 + half_band)], accuracy).alias("_b"),
+    ).select(
+        *keys,
+        "_n",
+        F.col("_b")[0].alias("_lo"),
+        F.col("_b")[1].alias("_hi"),
+        F.floor((F.col("_n") - 1) / 2).alias("_k1"),
+        F.floor(F.col("_n") / 2).alias("_k2"),
+    )
+    tagged = vals.join(bounds, keys)
+    below = tagged.groupBy(*keys).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
+    band = tagged.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+    ranked = band.join(below, keys).withColumn(
+        "_rank", F.col("_below") + F.row_number().over(Window.partitionBy(*keys).orderBy("_v")) - 1
+    )
+    picked = ranked.where((F.col("_rank") == F.col("_k1")) | (F.col("_rank") == F.col("_k2"))).groupBy(*keys).agg(
+        F.avg("_v").alias("median"), F.count(F.lit(1)).alias("_hits"), F.first("_k1").alias("_k1"),
+        F.first("_k2").alias("_k2"),
+    )
+    complete = picked.where(F.col("_hits") == F.when(F.col("_k1") == F.col("_k2"), 1).otherwise(2))
+    missed = bounds.select(*keys).join(complete.select(*keys), keys, "left_anti")
+    fallback = vals.join(missed, keys, "left_semi").groupBy(*keys).agg(F.median("_v").alias("median"))
+    return complete.select(*keys, "median").unionByName(fallback)

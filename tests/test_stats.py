@@ -1,0 +1,31 @@
+"""Exact medians from bracketed ranks agree with a plain median on every group."""
+
+from __future__ import annotations
+
+import random
+import statistics
+
+import pytest
+
+from ledgerlens.functions.stats import exact_median
+
+
+@pytest.mark.parametrize("accuracy", [1, 50, 10000])
+def test_exact_median_matches_plain_median(spark, accuracy):
+    rnd = random.Random(5)
+    rows = []
+    sizes = {"big": 40000, "even": 10, "odd": 7, "one": 1, "ties": 501}
+    for g, n in sizes.items():
+        for _ in range(n):
+            v = float(rnd.randint(0, 3)) if g == "ties" else rnd.gauss(0.12, 0.03)
+            rows.append((g, v))
+    rows += [("big", None), ("odd", float("nan")), ("empty", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r.median for r in exact_median(df, ["g"], "v", accuracy=accuracy).collect()}
+    want = {}
+    for g in sizes:
+        vals = [v for k, v in rows if k == g and v is not None and v == v]
+        want[g] = statistics.median(vals)
+    assert set(got) == set(want)
+    for g, m in want.items():
+        assert abs(got[g] - m) <= 1e-15 * max(1.0, abs(m)), g
