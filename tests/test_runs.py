@@ -73,3 +73,26 @@ def test_streamed_alerts_exactly_once(spark, tmp_path):
     keys = [(r.submission_id, r.metric) for r in again]
     assert len(keys) == len(set(keys)) == len(first)
     assert (3, "LCR") not in keys  # zero outflows give no ratio, so no alert
+
+
+def test_file_ingest_lands_each_name_once(spark, tmp_path):
+    from ledgerlens.sources import sheet_csv
+
+    landing = tmp_path / "landing"
+    (landing / "u" / "d1").mkdir(parents=True)
+    # Made-up uploads: one good line per file.
+    (landing / "u" / "d1" / "a.csv").write_text(sheet_csv.HEADER + "\r\n001,2024-01-01,1,2,3,4,5,6\r\n")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    streams.file_ingest_stream(spark, str(landing), out, ckpt)
+    first = streams.read_landed(spark, out).collect()
+    assert [(r.file_name, r.line_no, r.bank_id) for r in first] == [("u/d1/a.csv", 2, "001")]
+    # A second file arrives, and the first is delivered again under the same name.
+    (landing / "u" / "d1" / "b.csv").write_text(sheet_csv.HEADER + "\n002,2024-01-01,1,2,3,4,5,6\n")
+    (landing / "u" / "d1" / "a.csv").write_text(sheet_csv.HEADER + "\n009,2024-01-01,1,2,3,4,5,6\n")
+    streams.file_ingest_stream(spark, str(landing), out, ckpt)
+    rows = sorted((r.file_name, r.bank_id) for r in streams.read_landed(spark, out).collect())
+    assert rows == [("u/d1/a.csv", "001"), ("u/d1/b.csv", "002")]
+    # Even a fresh checkpoint does not land a recorded file name again.
+    streams.file_ingest_stream(spark, str(landing), out, str(tmp_path / "ckpt2"))
+    again = sorted((r.file_name, r.bank_id) for r in streams.read_landed(spark, out).collect())
+    assert again == rows
