@@ -305,7 +305,7 @@ def audit_sample(monthly: DataFrame, banks: DataFrame, year: int = 2024, k: int
     )
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------
+# --- equivalent SQL (DuckDB) -----------------------------------------------------
 
 MONTHLY_COMPLIANCE_SUMMARY_SQL = f"""
 SELECT month, count(*) AS banks,

@@ -182,7 +182,7 @@ def npl_excess(latest: DataFrame) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------
+# --- equivalent SQL (DuckDB) -----------------------------------------------------
 # The statements below restate what the operators compute, over tables
 # registered as views under their own names.  Tests compare both results.
 

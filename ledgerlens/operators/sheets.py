@@ -306,7 +306,7 @@ def submission_delay_percentiles(sheets: DataFrame, accuracy: int = 10000) -> Da
     )
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------
+# --- equivalent SQL (DuckDB) -----------------------------------------------------
 # Statements restating these operators over tables registered as views under
 # their own names; tests compare both results.
 

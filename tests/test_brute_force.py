@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against plain-Python versions on the odd tables.
+"""Queries without equivalent SQL, checked against plain-Python versions on the odd tables.
 
 The odd tables hold NULLs, NaNs, padded identifiers, repeated rows and
 repeated keys; each check recomputes the query's result row by row.
