@@ -366,3 +366,59 @@ def breach_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def bank_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return models.bank_profile_clusters(_monthly(spark, folder))
+
+
+# --- equivalent SQL (DuckDB) of the packaged jobs with fixed parameters ---------
+
+PARTITIONED_COMPARISON_WRITE_SQL = f"""
+SELECT *, CAST(date_trunc('month', metric_date) AS DATE) AS month FROM ({metrics.BENCHMARK_COMPARISON_SQL}) c
+"""
+
+PERIOD_REPROCESS_SQL = f"""
+SELECT * FROM ({metrics.BENCHMARK_COMPARISON_SQL}) c
+WHERE metric_date >= DATE '{REPROCESS_MONTH}' AND metric_date < DATE '{REPROCESS_MONTH}' + INTERVAL 1 MONTH
+"""
+
+_REPAIRED_LATEST_STORE_SQL = f"""
+SELECT * FROM ({store.METRICS_STORE_UNIT_REPAIR_SQL}) r
+QUALIFY row_number() OVER (PARTITION BY bank_id, metric_date
+                           ORDER BY created_at DESC, car DESC NULLS LAST, lcr DESC NULLS LAST,
+                                    npl DESC NULLS LAST, benchmark_car DESC, benchmark_lcr DESC,
+                                    benchmark_npl DESC) = 1
+"""
+
+
+def _differs_sql(a: str, b: str) -> str:
+    return (f"CASE WHEN {a} IS NULL AND {b} IS NULL THEN false WHEN {a} IS NULL OR {b} IS NULL THEN true "
+            f"WHEN isnan({a}) AND isnan({b}) THEN false WHEN isnan({a}) OR isnan({b}) THEN true "
+            f"WHEN greatest(abs({a}), abs({b})) = 0 THEN false "
+            f"ELSE abs({a} - {b}) / greatest(abs({a}), abs({b})) > 1e-9 END")
+
+
+METRICS_STORE_DIFF_SQL = f"""
+WITH o AS ({_REPAIRED_LATEST_STORE_SQL}),
+n AS ({metrics.BENCHMARK_COMPARISON_SQL})
+SELECT bank_id, metric_date,
+       CASE WHEN o.bank_id IS NULL THEN 'new' WHEN n.bank_id IS NULL THEN 'missing'
+            WHEN {_differs_sql('o.car', 'n.car')} OR {_differs_sql('o.lcr', 'n.lcr')}
+              OR {_differs_sql('o.npl', 'n.npl_ratio')} THEN 'changed' ELSE 'same' END AS status,
+       o.car AS old_car, n.car AS new_car, o.lcr AS old_lcr, n.lcr AS new_lcr,
+       o.npl AS old_npl, n.npl_ratio AS new_npl
+FROM (SELECT *, bank_id AS k1, metric_date AS k2 FROM o) o
+FULL OUTER JOIN (SELECT *, bank_id AS k1, metric_date AS k2 FROM n) n USING (bank_id, metric_date)
+"""
+
+METRICS_STORE_UPSERT_SQL = f"""
+WITH latest AS ({sheets.LATEST_SHEETS_SQL}),
+fresh AS (
+  SELECT bank_id, metric_date,
+         tier1_capital / NULLIF(risk_weighted_assets, 0) AS car,
+         liquid_assets / NULLIF(cash_outflows_30d, 0) AS lcr,
+         non_performing_loans / NULLIF(total_loans, 0) AS npl,
+         0.14::DOUBLE AS benchmark_car, 1.2::DOUBLE AS benchmark_lcr, 0.015::DOUBLE AS benchmark_npl,
+         TIMESTAMP '{LOADED_AT}' AS created_at
+  FROM latest)
+SELECT s.* FROM metrics_store s ANTI JOIN fresh f USING (bank_id, metric_date)
+UNION ALL
+SELECT * FROM fresh
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from ledgerlens.functions.ratios import nan_as_null, safe_ratio
 from ledgerlens.functions.text import month_start, strip_blanks
+from ledgerlens.operators.sheets import LATEST_SHEETS_SQL
 from ledgerlens.rules import AMOUNTS, RATIOS
 
 
@@ -156,3 +157,32 @@ def register_consistency(latest: DataFrame, banks: DataFrame) -> DataFrame:
         )
     )
     return df.select("bank_id", "metric_date", F.explode(issues).alias("issue"))
+
+
+# --- equivalent SQL (DuckDB) --------------------------------------------------
+
+MISSING_REPORTS_SQL = """
+WITH expected AS (
+  SELECT bank_id, CAST(unnest(generate_series(
+           greatest(DATE '2015-01-01', CAST(date_trunc('month', opened_on) AS DATE)),
+           least(DATE '2024-12-01', coalesce(CAST(date_trunc('month', closed_on) AS DATE), DATE '2024-12-01')),
+           INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM banks),
+reported AS (
+  SELECT DISTINCT trim(bank_id, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS bank_id,
+         CAST(date_trunc('month', metric_date) AS DATE) AS month
+  FROM balance_sheets WHERE bank_id IS NOT NULL AND metric_date IS NOT NULL)
+SELECT e.bank_id, e.month FROM expected e ANTI JOIN reported r USING (bank_id, month)
+"""
+
+REGISTER_CONSISTENCY_SQL = f"""
+WITH l AS ({LATEST_SHEETS_SQL}),
+j AS (SELECT l.bank_id, l.metric_date, b.bank_id AS known, b.opened_on, b.closed_on
+      FROM l LEFT JOIN banks b USING (bank_id))
+SELECT bank_id, metric_date, 'unregistered' AS issue FROM j WHERE known IS NULL
+UNION ALL
+SELECT bank_id, metric_date, 'before_opening' FROM j WHERE known IS NOT NULL AND last_day(metric_date) < opened_on
+UNION ALL
+SELECT bank_id, metric_date, 'after_closing' FROM j
+WHERE known IS NOT NULL AND closed_on IS NOT NULL AND metric_date > closed_on
+"""

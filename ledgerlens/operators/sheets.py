@@ -398,3 +398,39 @@ ranked AS (
 SELECT submission_id, bank_id, metric_date, submitted_at, CAST(delay_days AS INTEGER) AS delay_days, is_revision
 FROM ranked WHERE delay_days > 45
 """
+
+_AMOUNT_COLUMNS = ("tier1_capital", "risk_weighted_assets", "liquid_assets", "cash_outflows_30d",
+                   "non_performing_loans", "total_loans")
+
+RESTATEMENT_HISTORY_SQL = f"""
+WITH v AS (
+  SELECT DISTINCT submission_id, {_TRIMMED} AS bank_id, metric_date, submitted_at,
+         {", ".join(_AMOUNT_COLUMNS)}
+  FROM balance_sheets WHERE {_TRIMMED} IS NOT NULL AND metric_date IS NOT NULL),
+k AS (
+  SELECT bank_id, metric_date, count(*) AS versions,
+         arg_min(struct_pack({", ".join(_AMOUNT_COLUMNS)}, submitted_at), (submitted_at, submission_id)) AS f,
+         arg_max(struct_pack({", ".join(_AMOUNT_COLUMNS)}, submitted_at), (submitted_at, submission_id)) AS l
+  FROM v GROUP BY bank_id, metric_date HAVING count(*) >= 2)
+SELECT bank_id, metric_date, versions, f.submitted_at AS first_submitted_at, l.submitted_at AS last_submitted_at,
+       list_filter([{", ".join(f"CASE WHEN f.{a} IS DISTINCT FROM l.{a} THEN '{a}' END" for a in _AMOUNT_COLUMNS)}],
+                   lambda x: x IS NOT NULL) AS changed_columns
+FROM k
+"""
+
+BALANCE_SHEET_VALIDATION_SQL = f"""
+WITH s AS (SELECT DISTINCT * FROM balance_sheets),
+c AS (
+  SELECT submission_id, bank_id, metric_date, submitted_at, list_filter([
+    CASE WHEN metric_date > CAST(submitted_at AS DATE) THEN 'future_period' END,
+    CASE WHEN {" OR ".join(f"isnan({a})" for a in _AMOUNT_COLUMNS)} THEN 'nan_amount' END,
+    CASE WHEN {" OR ".join(f"{a} < 0" for a in _AMOUNT_COLUMNS)} THEN 'negative_amount' END,
+    CASE WHEN {" OR ".join(f"{a} IS NULL" for a in _AMOUNT_COLUMNS)} THEN 'null_amount' END,
+    CASE WHEN bank_id IS NULL THEN 'null_bank_id' END,
+    CASE WHEN metric_date IS NULL THEN 'null_metric_date' END,
+    CASE WHEN bank_id <> {_TRIMMED} THEN 'padded_bank_id' END,
+    CASE WHEN risk_weighted_assets = 0 OR cash_outflows_30d = 0 OR total_loans = 0 THEN 'zero_denominator' END
+  ], lambda x: x IS NOT NULL) AS issues
+  FROM s)
+SELECT * FROM c WHERE len(issues) > 0
+"""

@@ -107,3 +107,27 @@ def diff(fresh: DataFrame, stored: DataFrame, tolerance: float = 1e-9) -> DataFr
         *KEY, status.alias("status"),
         "old_car", "new_car", "old_lcr", "new_lcr", "old_npl", "new_npl",
     )
+
+
+# --- equivalent SQL (DuckDB) --------------------------------------------------
+
+METRICS_STORE_UNIT_REPAIR_SQL = """
+SELECT bank_id, metric_date,
+       CASE WHEN r THEN car / 100 ELSE car END AS car,
+       CASE WHEN r THEN lcr / 100 ELSE lcr END AS lcr,
+       CASE WHEN r THEN npl / 100 ELSE npl END AS npl,
+       CASE WHEN r THEN benchmark_car / 100 ELSE benchmark_car END AS benchmark_car,
+       CASE WHEN r THEN benchmark_lcr / 100 ELSE benchmark_lcr END AS benchmark_lcr,
+       CASE WHEN r THEN benchmark_npl / 100 ELSE benchmark_npl END AS benchmark_npl,
+       created_at, r AS repaired
+FROM (SELECT *, coalesce(benchmark_car = 14.0, false) AS r FROM metrics_store) s
+"""
+
+METRICS_STORE_DEDUPE_SQL = """
+SELECT bank_id, metric_date, car, lcr, npl, benchmark_car, benchmark_lcr, benchmark_npl, created_at
+FROM metrics_store
+QUALIFY row_number() OVER (PARTITION BY bank_id, metric_date
+                           ORDER BY created_at DESC, car DESC NULLS LAST, lcr DESC NULLS LAST,
+                                    npl DESC NULLS LAST, benchmark_car DESC, benchmark_lcr DESC,
+                                    benchmark_npl DESC) = 1
+"""
