@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.ratios import nan_as_null, safe_ratio
 from ledgerlens.rules import CAR, LCR, NPL
-from ledgerlens.sources.financials import latest_records
+from ledgerlens.sources.financials import FDIC_LATEST_RECORDS_SQL, latest_records
 
 
 def quarter_date(repdte: str | Column = "data_repdte") -> Column:
@@ -181,3 +181,18 @@ def quarter_coverage(payloads: DataFrame, banks: DataFrame) -> DataFrame:
             "unknown",
         )
     )
+
+
+# --- equivalent SQL (DuckDB) --------------------------------------------------
+
+INDUSTRY_QUARTERLY_AVERAGES_SQL = f"""
+WITH r AS (SELECT *, TRY_CAST(strptime(data_repdte, '%Y%m%d') AS DATE) AS quarter
+           FROM ({FDIC_LATEST_RECORDS_SQL}) l)
+SELECT quarter, count(*) AS institutions, sum(data_asset) AS total_assets,
+       avg(data_nclnlsr / 100) AS avg_npl,
+       sum(CASE WHEN data_nclnlsr IS NOT NULL AND data_asset IS NOT NULL THEN data_nclnlsr / 100 * data_asset END)
+         / NULLIF(sum(CASE WHEN data_nclnlsr IS NOT NULL AND data_asset IS NOT NULL THEN data_asset END), 0)
+         AS weighted_npl,
+       avg(CASE WHEN data_idt1rwajr <> 0 THEN data_idt1rwajr / 100 END) AS avg_car
+FROM r GROUP BY quarter
+"""
