@@ -422,3 +422,20 @@ SELECT s.* FROM metrics_store s ANTI JOIN fresh f USING (bank_id, metric_date)
 UNION ALL
 SELECT * FROM fresh
 """
+
+COMPLIANCE_SUMMARY_SQL = f"""
+WITH c AS ({metrics.BENCHMARK_COMPARISON_SQL}),
+n AS (SELECT count(*) AS total,
+             count_if(coalesce(NOT isnan(car) AND car >= 0.08, false)) AS passing_car,
+             count_if(coalesce(NOT isnan(lcr) AND lcr >= 1.0, false)) AS passing_lcr
+      FROM c)
+SELECT total, passing_car, passing_lcr,
+       strftime(TIMESTAMP '{REPORT_AS_OF}', '%B %Y') AS reporting_period,
+       strftime(TIMESTAMP '{REPORT_AS_OF}', '%Y%m') AS file_stamp,
+       strftime(TIMESTAMP '{REPORT_AS_OF}', '%Y-%m-%d %H:%M') AS generated_at,
+       passing_car || '/' || total || ' banks meet the minimum 8% Capital Adequacy Ratio requirement.'
+         AS car_sentence,
+       passing_lcr || '/' || total || ' banks meet the minimum 100% Liquidity Coverage Ratio requirement.'
+         AS lcr_sentence
+FROM n
+"""

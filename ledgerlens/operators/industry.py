@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.ratios import nan_as_null, safe_ratio
 from ledgerlens.rules import CAR, LCR, NPL
+from ledgerlens.operators.metrics import BENCHMARK_COMPARISON_SQL
+from ledgerlens.operators.sheets import MONTHLY_VIEW_SQL
 from ledgerlens.sources.financials import FDIC_LATEST_RECORDS_SQL, latest_records
 
 
@@ -146,7 +148,7 @@ def quarter_coverage(payloads: DataFrame, banks: DataFrame) -> DataFrame:
     rec = latest_records(payloads).withColumn("quarter", quarter_date()).where(F.col("quarter").isNotNull())
     seen = rec.select("quarter", F.col("data_cert").alias("cert")).where(F.col("cert").isNotNull()).distinct()
     reg = banks.where(F.col("cert").isNotNull()).select("cert", "opened_on", "closed_on")
-    quarters = seen.select("quarter").distinct()
+    quarters = rec.select("quarter").distinct()
 
     events = reg.select(F.col("opened_on").alias("day"), F.lit(1).alias("delta")).unionByName(
         reg.where(F.col("closed_on").isNotNull()).select(F.date_add("closed_on", 1).alias("day"), F.lit(-1).alias("delta"))
@@ -172,13 +174,15 @@ def quarter_coverage(payloads: DataFrame, banks: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("covered"))
     )
     return (
-        per_quarter.join(registered, "quarter", "left")
+        quarters.join(per_quarter, "quarter", "left")
+        .join(registered, "quarter", "left")
         .join(covered, "quarter", "left")
         .select(
-            "quarter", "institutions",
+            "quarter",
+            F.coalesce("institutions", F.lit(0)).cast("bigint").alias("institutions"),
             F.coalesce("registered", F.lit(0)).cast("bigint").alias("registered"),
             F.coalesce("covered", F.lit(0)).cast("bigint").alias("covered"),
-            "unknown",
+            F.coalesce("unknown", F.lit(0)).cast("bigint").alias("unknown"),
         )
     )
 
@@ -196,3 +200,46 @@ SELECT quarter, count(*) AS institutions, sum(data_asset) AS total_assets,
        avg(CASE WHEN data_idt1rwajr <> 0 THEN data_idt1rwajr / 100 END) AS avg_car
 FROM r GROUP BY quarter
 """
+
+FDIC_QUARTER_COVERAGE_SQL = f"""
+WITH r AS (SELECT TRY_CAST(strptime(data_repdte, '%Y%m%d') AS DATE) AS quarter, data_cert AS cert
+           FROM ({FDIC_LATEST_RECORDS_SQL}) l),
+q AS (SELECT DISTINCT quarter FROM r WHERE quarter IS NOT NULL),
+seen AS (SELECT DISTINCT quarter, cert FROM r WHERE quarter IS NOT NULL AND cert IS NOT NULL),
+reg AS (SELECT cert, opened_on, closed_on FROM banks WHERE cert IS NOT NULL)
+SELECT q.quarter,
+       (SELECT count(*) FROM seen s WHERE s.quarter = q.quarter) AS institutions,
+       (SELECT count(*) FROM reg b WHERE b.opened_on <= q.quarter
+          AND (b.closed_on IS NULL OR b.closed_on >= q.quarter)) AS registered,
+       (SELECT count(*) FROM reg b JOIN seen s ON s.cert = b.cert AND s.quarter = q.quarter
+          WHERE b.opened_on <= q.quarter AND (b.closed_on IS NULL OR b.closed_on >= q.quarter)) AS covered,
+       (SELECT count(*) FROM seen s WHERE s.quarter = q.quarter
+          AND s.cert NOT IN (SELECT cert FROM reg)) AS unknown
+FROM q
+"""
+
+INDUSTRY_BENCHMARKS_SQL = f"""
+WITH c AS ({BENCHMARK_COMPARISON_SQL}),
+a AS (SELECT quarter, avg_car AS industry_car, avg_npl AS industry_npl
+      FROM ({INDUSTRY_QUARTERLY_AVERAGES_SQL}) x WHERE quarter IS NOT NULL),
+j AS (SELECT c.*, a.industry_car, a.industry_npl FROM c ASOF LEFT JOIN a ON c.metric_date >= a.quarter)
+SELECT bank_id, metric_date, car, lcr, npl_ratio,
+       coalesce(industry_car, 0.14) AS benchmark_car, 1.2::DOUBLE AS benchmark_lcr,
+       coalesce(industry_npl, 0.015) AS benchmark_npl,
+       car - coalesce(industry_car, 0.14) AS car_delta, lcr - 1.2 AS lcr_delta,
+       npl_ratio - coalesce(industry_npl, 0.015) AS npl_delta,
+       CASE WHEN industry_car IS NOT NULL OR industry_npl IS NOT NULL THEN 'industry' ELSE 'constant' END
+         AS benchmark_source
+FROM j
+"""
+
+STATE_NPL_GAP_SQL = f"""
+WITH l AS ({FDIC_LATEST_RECORDS_SQL}),
+s AS (SELECT data_stalp AS state, TRY_CAST(strptime(data_repdte, '%Y%m%d') AS DATE) AS quarter,
+             avg(data_nclnlsr / 100) AS state_npl
+      FROM l WHERE data_stalp IS NOT NULL AND TRY_CAST(strptime(data_repdte, '%Y%m%d') AS DATE) IS NOT NULL
+      GROUP BY 1, 2),
+m AS (SELECT v.bank_id, v.month, b.state, v.npl FROM ({MONTHLY_VIEW_SQL}) v JOIN banks b USING (bank_id))
+SELECT m.bank_id, m.month, m.state, m.npl, s.state_npl, s.quarter, m.npl - s.state_npl AS gap
+FROM m ASOF LEFT JOIN s ON m.state = s.state AND m.month >= s.quarter
+"""
