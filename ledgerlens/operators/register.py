@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from ledgerlens.functions.ratios import nan_as_null, safe_ratio
 from ledgerlens.functions.text import month_start, strip_blanks
-from ledgerlens.operators.sheets import LATEST_SHEETS_SQL
+from ledgerlens.operators.sheets import LATEST_SHEETS_SQL, MONTHLY_VIEW_SQL
 from ledgerlens.rules import AMOUNTS, RATIOS
 
 
@@ -186,3 +186,35 @@ UNION ALL
 SELECT bank_id, metric_date, 'after_closing' FROM j
 WHERE known IS NOT NULL AND closed_on IS NOT NULL AND metric_date > closed_on
 """
+
+ULTIMATE_PARENTS_SQL = """
+WITH RECURSIVE link AS (
+  SELECT b.bank_id, CASE WHEN p.bank_id IS NOT NULL THEN b.parent_bank_id END AS nxt
+  FROM banks b LEFT JOIN banks p ON b.parent_bank_id = p.bank_id),
+walk(start, cur, depth, path, cyc) AS (
+  SELECT bank_id, bank_id, 0, [bank_id], false FROM link
+  UNION ALL
+  SELECT w.start, l.nxt, w.depth + 1, list_append(w.path, l.nxt), list_contains(w.path, l.nxt)
+  FROM walk w JOIN link l ON l.bank_id = w.cur
+  WHERE l.nxt IS NOT NULL AND NOT w.cyc)
+SELECT start AS bank_id,
+       CASE WHEN bool_or(cyc) THEN NULL ELSE arg_max(cur, depth) END AS ultimate_parent_id,
+       CASE WHEN bool_or(cyc) THEN NULL ELSE CAST(max(depth) AS INTEGER) END AS depth,
+       bool_or(cyc) AS in_cycle
+FROM walk GROUP BY start
+"""
+
+GROUP_CONSOLIDATED_RATIOS_SQL = f"""
+WITH g AS (SELECT bank_id, ultimate_parent_id AS group_id FROM ({ULTIMATE_PARENTS_SQL}) u
+           WHERE ultimate_parent_id IS NOT NULL),
+s AS (
+  SELECT g.group_id, v.month, count(*) AS members,
+         {", ".join(f"sum(CASE WHEN isnan({a}) THEN NULL ELSE {a} END) AS {a}" for a in AMOUNTS)}
+  FROM ({MONTHLY_VIEW_SQL}) v JOIN g USING (bank_id)
+  GROUP BY g.group_id, v.month)
+SELECT group_id, month, members, {", ".join(AMOUNTS)},
+       tier1_capital / NULLIF(risk_weighted_assets, 0) AS car,
+       liquid_assets / NULLIF(cash_outflows_30d, 0) AS lcr,
+       non_performing_loans / NULLIF(total_loans, 0) AS npl
+FROM s
+"""
