@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.ratios import in_breach, meets_minimum
-from ledgerlens.functions.stats import exact_median
 from ledgerlens.rules import CAR, LCR, NPL, RATIOS
 from ledgerlens.operators.sheets import LATEST_SHEETS_SQL, MONTHLY_VIEW_SQL, with_fractions
 
@@ -249,14 +248,13 @@ def state_peer_rollup(monthly: DataFrame, banks: DataFrame) -> DataFrame:
 def ratio_outliers(monthly: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Bank months whose capital ratio lies more than ``threshold`` MADs from the month's median.
 
-    Both the median and the median absolute deviation are exact, computed
-    with :func:`exact_median`, which ranks only a narrow band of values per
-    month instead of gathering the month's values in one task.
+    Medians are exact (Spark's ``median``); a month group holds at most one
+    value per bank.
     """
     df = with_fractions(monthly).where(F.col("car").isNotNull()).select("bank_id", "month", "car")
-    medians = exact_median(df, ["month"], "car")
+    medians = df.groupBy("month").agg(F.median("car").alias("median"))
     dev = df.join(medians, "month").withColumn("_dev", F.abs(F.col("car") - F.col("median")))
-    mads = exact_median(dev, ["month"], "_dev").withColumnRenamed("median", "mad")
+    mads = dev.groupBy("month").agg(F.median("_dev").alias("mad"))
     scored = dev.join(mads, "month").where(F.col("mad") > 0).withColumn("score", F.col("_dev") / F.col("mad"))
     return scored.where(F.col("score") > threshold).select("bank_id", "month", "car", "median", "mad", "score")
 
@@ -264,12 +262,10 @@ def ratio_outliers(monthly: DataFrame, threshold: float = 5.0) -> DataFrame:
 def peer_median_comparison(monthly: DataFrame, banks: DataFrame) -> DataFrame:
     """Each bank month against the exact median of its peer group in the same month."""
     df = with_fractions(with_register(monthly, banks)).select("bank_id", "month", "peer_group", "car", "lcr", "npl")
-    long = _long(df, ("peer_group", "month"))
-    medians = exact_median(long, ["peer_group", "month", "metric"], "value").groupBy("peer_group", "month").agg(
-        *[F.max(F.when(F.col("metric") == r.metric, F.col("median"))).alias(f"peer_{_FRACTION[r.metric]}")
-          for r in RATIOS]
+    medians = df.groupBy("peer_group", "month").agg(
+        F.median("car").alias("peer_car"), F.median("lcr").alias("peer_lcr"), F.median("npl").alias("peer_npl")
     )
-    joined = df.join(medians, ["peer_group", "month"], "left")
+    joined = df.join(medians, ["peer_group", "month"])
     cols = []
     for x in ("car", "lcr", "npl"):
         cols += [F.col(x), F.col(f"peer_{x}"), (F.col(x) - F.col(f"peer_{x}")).alias(f"{x}_gap")]

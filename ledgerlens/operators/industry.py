@@ -46,23 +46,30 @@ def asof_join(
     all partitions whatever the strategy.  The "after the last quarter" table
     holds one row per key value, so it is broadcast: joined on the keys alone
     it would otherwise send every left row with the same key to one task.
+    Without keys it is a single row, read as a scalar subquery.  The window
+    that pairs consecutive quarter dates runs over the right table only,
+    which is bounded by the calendar.
     """
-    out_columns = list(left.columns)
-    if not keys:
-        # A constant key turns the date-only case into the keyed one.
-        left, right, keys = left.withColumn("_k", F.lit(0)), right.withColumn("_k", F.lit(0)), ["_k"]
+    keys = keys or []
     values = [c for c in right.columns if c not in keys]
-    ranged = right.withColumn("_until", F.lead(right_date).over(Window.partitionBy(*keys).orderBy(right_date)))
+    order = Window.partitionBy(*keys).orderBy(right_date) if keys else Window.orderBy(right_date)
+    ranged = right.withColumn("_until", F.lead(right_date).over(order))
     days = ranged.where(F.col("_until").isNotNull()).select(
         *keys,
         F.explode(F.sequence(F.col(right_date), F.date_sub("_until", 1))).alias(left_date),
         F.struct(*values).alias("_v"),
     )
     last = ranged.where(F.col("_until").isNull()).select(*keys, F.struct(*values).alias("_last"))
-    joined = left.join(days, [*keys, left_date], "left").join(F.broadcast(last), keys, "left")
-    after_last = F.col(f"_last.{right_date}") <= F.col(left_date)
-    chosen = F.coalesce(F.col("_v"), F.when(after_last, F.col("_last")))
-    return joined.select(*out_columns, *[chosen.getField(c).alias(c) for c in values])
+    joined = left.join(days, [*keys, left_date], "left")
+    if keys:
+        joined = joined.join(F.broadcast(last), keys, "left")
+        last_value = F.col("_last")
+    else:
+        # Without keys the last row is a single value: a scalar subquery, not a join.
+        last_value = last.select("_last").scalar()
+    after_last = last_value.getField(right_date) <= F.col(left_date)
+    chosen = F.coalesce(F.col("_v"), F.when(after_last, last_value))
+    return joined.select(*left.columns, *[chosen.getField(c).alias(c) for c in values])
 
 
 def industry_quarterly_averages(payloads: DataFrame) -> DataFrame:
