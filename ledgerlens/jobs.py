@@ -347,11 +347,16 @@ def industry_quarterly_averages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def industry_benchmarks(spark: SparkSession, folder: str) -> DataFrame:
-    return industry.industry_benchmarks(_latest(spark, folder), _payloads(spark, folder))
+    # The quarterly table is small and read twice by the as-of join: parse the responses once.
+    payloads = _payloads(spark, folder)
+    averages = industry.industry_quarterly_averages(payloads).checkpoint()
+    return industry.industry_benchmarks(_latest(spark, folder), payloads, averages)
 
 
 def state_npl_gap(spark: SparkSession, folder: str) -> DataFrame:
-    return industry.state_npl_gap(_monthly(spark, folder), _banks(spark, folder), _payloads(spark, folder))
+    payloads = _payloads(spark, folder)
+    state_avg = industry.state_quarterly_npl(payloads).checkpoint()
+    return industry.state_npl_gap(_monthly(spark, folder), _banks(spark, folder), payloads, state_avg)
 
 
 def fdic_quarter_coverage(spark: SparkSession, folder: str) -> DataFrame:

@@ -93,13 +93,16 @@ def industry_quarterly_averages(payloads: DataFrame) -> DataFrame:
     )
 
 
-def industry_benchmarks(latest: DataFrame, payloads: DataFrame) -> DataFrame:
+def industry_benchmarks(latest: DataFrame, payloads: DataFrame, averages: DataFrame | None = None) -> DataFrame:
     """Comparison rows whose CAR and NPL benchmarks are the industry averages as of each period.
 
     Falls back to the constant benchmarks when no earlier quarter exists or
-    its average is NULL; ``benchmark_source`` tells which was used.
+    its average is NULL; ``benchmark_source`` tells which was used.  Pass
+    ``averages`` (the output of :func:`industry_quarterly_averages`, for
+    instance checkpointed) to parse the saved responses only once.
     """
-    averages = industry_quarterly_averages(payloads).where(F.col("quarter").isNotNull()).select(
+    averages = averages if averages is not None else industry_quarterly_averages(payloads)
+    averages = averages.where(F.col("quarter").isNotNull()).select(
         "quarter", F.col("avg_car").alias("industry_car"), F.col("avg_npl").alias("industry_npl")
     )
     ratios = latest.select(
@@ -127,14 +130,25 @@ def industry_benchmarks(latest: DataFrame, payloads: DataFrame) -> DataFrame:
     )
 
 
-def state_npl_gap(monthly: DataFrame, banks: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Each bank month's NPL against its state's average from the latest earlier quarter."""
+def state_quarterly_npl(payloads: DataFrame) -> DataFrame:
+    """Per state and quarter date, the mean non-current loan ratio (as a fraction) of current records."""
     rec = latest_records(payloads).withColumn("quarter", quarter_date())
-    state_avg = (
+    return (
         rec.where(F.col("data_stalp").isNotNull() & F.col("quarter").isNotNull())
         .groupBy(F.col("data_stalp").alias("state"), "quarter")
         .agg(F.avg(F.col("data_nclnlsr") / F.lit(100.0)).alias("state_npl"))
     )
+
+
+def state_npl_gap(
+    monthly: DataFrame, banks: DataFrame, payloads: DataFrame, state_avg: DataFrame | None = None
+) -> DataFrame:
+    """Each bank month's NPL against its state's average from the latest earlier quarter.
+
+    Pass ``state_avg`` (the output of :func:`state_quarterly_npl`) to parse
+    the saved responses only once.
+    """
+    state_avg = state_avg if state_avg is not None else state_quarterly_npl(payloads)
     rows = monthly.join(banks.select("bank_id", "state"), "bank_id", "inner").select(
         "bank_id", "month", "state", nan_as_null(safe_ratio(NPL.numerator, NPL.denominator)).alias("npl")
     )
