@@ -87,7 +87,7 @@ def is_held_out(doc_id: Column) -> Column:
 def learn_lexicon(docs: DataFrame, labels: DataFrame) -> dict[str, float]:
     """Terms that mark toxic documents, with weights between 0 and about 4.
 
-    A term counts if nine in ten documents with it are toxic and if that is
+    A term counts if 19 in 20 documents with it are toxic and if that is
     too often to be chance, given how many terms are tried.
     """
     known = labels.where(F.col("toxic").isNotNull() & ~is_held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -114,7 +114,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame) -> dict[str, float]:
     prior = totals[1] / (totals[0] + totals[1])
     share = F.col("toxic") / (F.col("toxic") + F.col("clean"))
     surprise = F.col("toxic") * F.log(share / prior)
-    strong = terms.where((share >= 0.9) & (surprise > math.log(max(terms.count(), 1)) + 3)).orderBy(F.desc(surprise), "term").limit(LEXICON_TERMS)
+    strong = terms.where((share >= 0.95) & (surprise > math.log(max(terms.count(), 1)) + 3)).orderBy(F.desc(surprise), "term").limit(LEXICON_TERMS)
     return {r["term"]: 4.0 * (r["toxic"] / (r["toxic"] + r["clean"] + 1)) for r in strong.collect()}
 
 
