@@ -10,7 +10,7 @@ and word stems are insults is learned from labelled documents.
 from __future__ import annotations
 
 import math
-import re
+import string
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -71,7 +71,7 @@ DENIED = Transducer({(s, k): (3, 1.0) if k == NEGATION else (max(s - 1, 0), 0.1
 QUOTED = Transducer({(0, REPORT): (1, 1.0), (1, INSULT): (1, 0.4), (1, THREAT): (1, 0.4)})
 GRAMMAR = ADDRESSED.then(DENIED).then(QUOTED)
 
-_EDGES = re.compile(r"^[\W_]+|[\W_]+$")
+_EDGES = string.punctuation + "«»„“”‘’…¿¡–—"
 
 
 def _terms(word: str) -> list[str]:
@@ -98,7 +98,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame) -> dict[str, float]:
         counts = (Counter(), Counter())
         for batch in batches:
             for text, toxic in zip(*(c.to_pylist() for c in batch.columns)):
-                words = {_EDGES.sub("", w) for w in set(text.lower().split())}
+                words = {w.strip(_EDGES) for w in set(text.lower().split())}
                 counts[int(toxic)].update({t for w in words for t in _terms(w)})
         terms = list(counts[0].keys() | counts[1].keys())
         for at in range(0, len(terms), 50_000):
@@ -127,7 +127,7 @@ class Reader:
 
     def _code(self, word: str) -> int:
         """Class of a word, 8 if it ends a clause, and 16 times the number of its weight."""
-        bare = _EDGES.sub("", word).lower()
+        bare = word.strip(_EDGES).lower()
         ends = 8 if word[-1] in ".!?;:" else 0
         weight = max((self._lexicon.get(t, 0.0) for t in _terms(bare)), default=0.0)
         kind = INSULT if weight else CLASSES.get(bare, OTHER)
