@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.operators import analytics, industry, metrics, models, register, report, sheets, store
 from ledgerlens.plans import runs
 from ledgerlens.rules import AMOUNTS, KEY
-from ledgerlens.session import run_dir
+from ledgerlens.session import run_dir, shared_dir
 from ledgerlens.sources import financials, sheet_csv
 from ledgerlens.sources.tables import read_table
 
@@ -46,18 +46,29 @@ def _comparison(spark: SparkSession, folder: str, units: str = "consistent") ->
     return metrics.benchmark_comparison(_latest(spark, folder), units)
 
 
+def _replaced(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
+    """Write ``df`` over the table's earlier copy in the shared folder and read it back.
+
+    Rows are written to a new version first, so results of earlier calls stay readable.
+    """
+    return runs.write_versioned(df, f"{shared_dir(spark)}/ledgerlens/tables/{table}")
+
+
 # --- ratio tables -----------------------------------------------------------
 
 def capital_adequacy(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.capital_adequacy(_sheets(spark, folder))
+    """Stored as ``car_metrics``, replacing the earlier copy."""
+    return _replaced(spark, metrics.capital_adequacy(_sheets(spark, folder)), "car_metrics")
 
 
 def liquidity_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.liquidity_coverage(_sheets(spark, folder))
+    """Stored as ``lcr_metrics``, replacing the earlier copy."""
+    return _replaced(spark, metrics.liquidity_coverage(_sheets(spark, folder)), "lcr_metrics")
 
 
 def loan_quality(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.loan_quality(_sheets(spark, folder))
+    """Stored as ``npl_metrics``, replacing the earlier copy."""
+    return _replaced(spark, metrics.loan_quality(_sheets(spark, folder)), "npl_metrics")
 
 
 def graded_ratios(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +85,8 @@ def metrics_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    return _comparison(spark, folder)
+    """Stored as ``benchmark_comparison``, replacing the earlier copy."""
+    return _replaced(spark, _comparison(spark, folder), "benchmark_comparison")
 
 
 def benchmark_comparison_as_written(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from ledgerlens.operators.sheets import LATEST_SHEETS_SQL, MONTHLY_VIEW_SQL
 from ledgerlens.rules import AMOUNTS, RATIOS
 
 
-def ultimate_parents(banks: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def ultimate_parents(banks: DataFrame) -> DataFrame:
     """Resolve each bank's ownership chain to its ultimate parent.
 
     Pointer jumping: every round replaces each bank's pointer by its
@@ -46,7 +46,7 @@ def ultimate_parents(banks: DataFrame, max_rounds: int | None = None) -> DataFra
     ).checkpoint()
     roots = state.where("is_root").select(F.col("bank_id").alias("ptr"), F.lit(True).alias("_resolved"))
     n = state.count()
-    rounds = max_rounds if max_rounds is not None else max(1, math.ceil(math.log2(n + 1)) + 1)
+    rounds = max(1, math.ceil(math.log2(n + 1)) + 1)
     pending = state.join(roots, "ptr", "left_anti").count()
     for _ in range(rounds):
         if pending == 0:

@@ -206,7 +206,9 @@ def monthly_regulatory_run(
 def _committed_versions(spark: SparkSession, root: str) -> list[int]:
     try:
         log = spark.read.json(f"{root}/_commits")
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     return [r[0] for r in log.select("version").distinct().collect()]
 

@@ -32,11 +32,10 @@ def scale_settings(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024) -
     Scan splits and shuffle partitions target ``partition_bytes`` each, so a
     task's share fits in executor memory; adaptive execution then coalesces
     small shuffle partitions, splits skewed ones and broadcasts join sides
-    whose measured size is small.  The shuffle partition count is kept
-    between 200 and 50,000: the ratio jobs shuffle narrow, de-duplicated rows
-    that are far smaller than their input.
+    whose measured size is small.  The shuffle partition count follows the
+    input and is at least 200.
     """
-    shuffle = min(50_000, max(200, input_bytes // partition_bytes))
+    shuffle = max(200, input_bytes // partition_bytes)
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -30,7 +30,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
 def write_csv(df: DataFrame, path: str) -> None:
     """CSV with a header line; fields with commas, quotes or line breaks are quoted.
 
-    Inner quotes are doubled, NULL is written as an empty field, and the
+    Inner quotes are doubled, blanks around values are kept, NULL is written as an empty field, and the
     folder is replaced.
     """
     (
@@ -40,6 +40,8 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 

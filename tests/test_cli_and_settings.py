@@ -23,5 +23,5 @@ def test_scale_settings_bounds():
     small = scale_settings(1024)
     huge = scale_settings(100 * 1024**4)
     assert small["spark.sql.shuffle.partitions"] == "200"
-    assert huge["spark.sql.shuffle.partitions"] == "50000"
+    assert int(huge["spark.sql.shuffle.partitions"]) > 50_000
     assert huge["spark.sql.adaptive.skewJoin.enabled"] == "true"

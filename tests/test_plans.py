@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from ledgerlens import jobs
+from ledgerlens.operators import metrics
 
 
 def plan(df, capsys) -> str:
@@ -11,7 +12,7 @@ def plan(df, capsys) -> str:
 
 
 def test_latest_sheet_reduces_map_side_and_prunes_columns(spark, data_dir, capsys):
-    text = plan(jobs.benchmark_comparison(spark, f"{data_dir}/sf0.01"), capsys)
+    text = plan(metrics.benchmark_comparison(jobs._latest(spark, f"{data_dir}/sf0.01")), capsys)
     assert "WindowGroupLimit" in text and "Partial" in text
     assert text.count("Exchange hashpartitioning") == 1
     read_schema = text.split("ReadSchema:")[1].splitlines()[0]

@@ -36,7 +36,7 @@ def test_watermarked_months_close_once_and_drop_late_rows(spark, tmp_path):
         spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(str(landing))
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     schema = spark.createDataFrame([], SCHEMA).schema
-    streams.watermarked_ratios_stream(spark, str(landing), schema, out, ckpt, allowance_days=45)
+    streams.watermarked_ratios_stream(spark, str(landing), schema, out, ckpt, allowance_days=45, files_per_trigger=1)
     months = {r.month: r for r in spark.read.parquet(out).collect()}
     # After the second batch the watermark (2 May) passes the close of January
     # (31 January + 45 days) and of February; both close in the third batch,
