@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.columns import stored
+from ledgerlens.llm.columns import let, stored, words
 from ledgerlens.llm.remembered import Remembered
 
 TRAINING_ROWS = 20_000  # labelled documents that the lexicon is learned from, at most
@@ -84,15 +84,22 @@ def is_held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 4 == 2
 
 
+def _sketch(text: Column) -> Column:
+    """The smallest hash of three successive words, which copies and most near copies of a text share."""
+    return let(words(text), lambda w: F.array_min(F.transform(w, lambda x, i: F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2)))))
+
+
 def learn_lexicon(docs: DataFrame, labels: DataFrame) -> dict[str, float]:
     """Terms that mark toxic documents, with weights between 0 and about 4.
 
     A term counts if 19 in 20 documents with it are toxic and if that is
-    too often to be chance, given how many terms are tried.
+    too often to be chance, given how many terms are tried. Copies and near
+    copies of a text count once: their shared words are no evidence.
     """
     known = labels.where(F.col("toxic").isNotNull() & ~is_held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
-    rows = stored(docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(chosen, "doc_id").select("text", "toxic"), "toxic_training")
+    rows = stored(docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(chosen, "doc_id")
+                  .withColumn("sketch", _sketch(F.col("text"))).dropDuplicates(["sketch", "toxic"]).select("text", "toxic"), "toxic_training")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = (Counter(), Counter())
