@@ -216,6 +216,14 @@ def breach_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.breach_transitions(_monthly(spark, folder))
 
 
+def breach_recovery_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.breach_recovery_curve(_monthly(spark, folder))
+
+
+def capital_stress_grid(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.capital_stress_grid(_monthly(spark, folder))
+
+
 def peer_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.peer_percentiles(_monthly(spark, folder), _banks(spark, folder))
 
@@ -279,6 +287,10 @@ def missing_reports(spark: SparkSession, folder: str) -> DataFrame:
     return register.missing_reports(_banks(spark, folder), _sheets(spark, folder))
 
 
+def reporting_coverage_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return register.reporting_coverage_by_state(_banks(spark, folder), _sheets(spark, folder))
+
+
 def register_consistency(spark: SparkSession, folder: str) -> DataFrame:
     return register.register_consistency(_latest(spark, folder), _banks(spark, folder))
 

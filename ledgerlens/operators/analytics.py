@@ -100,6 +100,77 @@ def breach_streaks(monthly: DataFrame) -> DataFrame:
     return best.select("bank_id", "metric", "_b.longest", "_b.streak_start", "_b.streak_end")
 
 
+def breach_recovery_curve(monthly: DataFrame) -> DataFrame:
+    """Estimated share of breach spells still running after each number of months, per metric.
+
+    A spell is a run of calendar-consecutive months in breach. It ends in
+    recovery if the bank's next calendar month has a ratio; otherwise its end
+    is unknown, and the spell counts only as long as it was seen (the
+    Kaplan-Meier estimate). Spells are counted by metric and length first, so
+    the running figures cover at most one row per metric and month of the calendar.
+    """
+    order = Window.partitionBy("bank_id", "metric").orderBy("month")
+    long = _long(with_fractions(monthly), ("bank_id", "month")).withColumn(
+        "_recovers",
+        F.coalesce((F.lead("month").over(order) == F.add_months("month", 1)) & F.lead("value").over(order).isNotNull(),
+                   F.lit(False)),
+    )
+    breaches = long.where(F.coalesce(_breach(F.col("metric"), F.col("value")), F.lit(False)))
+    spells = (
+        breaches.withColumn("_island", _month_number("month") - F.row_number().over(order))
+        .groupBy("bank_id", "metric", "_island")
+        .agg(F.count(F.lit(1)).cast("int").alias("months"), F.max_by("_recovers", "month").alias("_recovers"))
+    )
+    ends = spells.groupBy("metric", "months").agg(
+        F.count_if("_recovers").alias("recovered"), F.count_if(~F.col("_recovers")).alias("unknown")
+    )
+    # Lengths at which no spell ended still get a row.
+    shorter = Window.partitionBy("metric").orderBy("months")
+    filled = ends.withColumn("_from", F.coalesce(F.lag("months").over(shorter), F.lit(0)) + 1).select(
+        "metric", F.explode(F.sequence("_from", "months")).alias("n"), "months", "recovered", "unknown"
+    )
+    here = F.col("n") == F.col("months")
+    counts = filled.select(
+        "metric", F.col("n").alias("months"),
+        F.when(here, F.col("recovered")).otherwise(F.lit(0)).cast("bigint").alias("recovered"),
+        F.when(here, F.col("unknown")).otherwise(F.lit(0)).cast("bigint").alias("unknown"),
+    )
+    at_risk = F.sum(F.col("recovered") + F.col("unknown")).over(shorter.rowsBetween(0, Window.unboundedFollowing))
+    return counts.withColumn("at_risk", at_risk).select(
+        "metric", "months", "at_risk", "recovered", "unknown",
+        F.product(1 - F.col("recovered") / F.col("at_risk")).over(
+            shorter.rowsBetween(Window.unboundedPreceding, 0)).alias("still_in_breach"),
+    )
+
+
+# Percentages by which the stress grid raises risk-weighted assets and cuts capital.
+SHOCKS = (0, 10, 20, 30)
+
+
+def capital_stress_grid(monthly: DataFrame, shocks: tuple[int, ...] = SHOCKS) -> DataFrame:
+    """Capital ratios after uniform shocks, and how many banks would end below the minimum.
+
+    Every bank month gets one row per pair of shocks. The banks below the
+    minimum are counted for all pairs in one aggregate with a row per calendar
+    month, which is small enough to broadcast at any data size.
+    """
+    known = with_fractions(monthly).where(F.col("car").isNotNull())
+    grid = [(rise, cut) for rise in shocks for cut in shocks]
+
+    def stressed(rise: int, cut: int) -> Column:
+        return F.try_divide(F.col("tier1_capital") * (100 - cut), F.col("risk_weighted_assets") * (100 + rise))
+
+    below = known.groupBy("month").agg(
+        *[F.count_if(stressed(r, c) < CAR.limit_fraction).alias(f"_below_{r}_{c}") for r, c in grid]
+    )
+    rows = [
+        F.struct(F.lit(r).alias("rwa_rise_pct"), F.lit(c).alias("capital_cut_pct"), stressed(r, c).alias("stressed_car"),
+                 F.col(f"_below_{r}_{c}").alias("banks_below"))
+        for r, c in grid
+    ]
+    return known.join(F.broadcast(below), "month").select("bank_id", "month", F.inline(F.array(*rows)))
+
+
 def breach_transitions(monthly: DataFrame) -> DataFrame:
     """Months where a bank moved into or out of breach versus its previous reported month."""
     long = _long(with_fractions(monthly), ("bank_id", "month"))
@@ -303,6 +374,36 @@ def audit_sample(monthly: DataFrame, banks: DataFrame, year: int = 2024, k: int
 
 # --- equivalent SQL (DuckDB) -----------------------------------------------------
 
+CAPITAL_STRESS_GRID_SQL = f"""
+WITH s AS (
+  SELECT bank_id, month, r.r AS rwa_rise_pct, c.c AS capital_cut_pct,
+         (tier1_capital * (100 - c.c)) / (risk_weighted_assets * (100 + r.r)) AS stressed_car
+  FROM ({MONTHLY_VIEW_SQL}) v, (VALUES (0), (10), (20), (30)) r(r), (VALUES (0), (10), (20), (30)) c(c)
+  WHERE car IS NOT NULL)
+SELECT *, count_if(stressed_car < 0.08) OVER (PARTITION BY month, rwa_rise_pct, capital_cut_pct) AS banks_below
+FROM s
+"""
+
+BREACH_RECOVERY_CURVE_SQL = f"""
+WITH v AS ({MONTHLY_VIEW_SQL}),
+l AS (SELECT bank_id, month, 'CAR' AS metric, car AS value, car < 0.08 AS breach FROM v
+      UNION ALL SELECT bank_id, month, 'LCR', lcr, lcr < 1.0 FROM v
+      UNION ALL SELECT bank_id, month, 'NPL', npl, npl >= 0.05 FROM v),
+b AS (SELECT *, year(month) * 12 + month(month) - row_number() OVER (PARTITION BY bank_id, metric ORDER BY month) AS island
+      FROM l WHERE breach),
+s AS (SELECT bank_id, metric, CAST(count(*) AS INTEGER) AS months, max(month) AS last_month
+      FROM b GROUP BY bank_id, metric, island),
+e AS (SELECT s.metric, s.months, n.value IS NOT NULL AS recovers
+      FROM s LEFT JOIN l n ON n.bank_id = s.bank_id AND n.metric = s.metric AND n.month = s.last_month + INTERVAL 1 MONTH),
+g AS (SELECT metric, CAST(unnest(range(1, max(months) + 1)) AS INTEGER) AS months FROM e GROUP BY metric),
+c AS (SELECT g.metric, g.months,
+             (SELECT count(*) FROM e WHERE e.metric = g.metric AND e.months >= g.months) AS at_risk,
+             (SELECT count(*) FROM e WHERE e.metric = g.metric AND e.months = g.months AND recovers) AS recovered,
+             (SELECT count(*) FROM e WHERE e.metric = g.metric AND e.months = g.months AND NOT recovers) AS unknown
+      FROM g)
+SELECT *, product(1 - recovered / at_risk) OVER (PARTITION BY metric ORDER BY months) AS still_in_breach FROM c
+"""
+
 MONTHLY_COMPLIANCE_SUMMARY_SQL = f"""
 SELECT month, count(*) AS banks,
        count_if(coalesce(car >= 0.08, false)) AS passing_car,

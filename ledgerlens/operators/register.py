@@ -121,26 +121,52 @@ def duplicate_bank_names(banks: DataFrame) -> DataFrame:
     )
 
 
-def missing_reports(
-    banks: DataFrame,
-    sheets: DataFrame,
-    first_month: dt.date = dt.date(2015, 1, 1),
-    last_month: dt.date = dt.date(2024, 12, 1),
-) -> DataFrame:
-    """Months in which a registered bank was open but sent no balance sheet."""
+FIRST_MONTH, LAST_MONTH = dt.date(2015, 1, 1), dt.date(2024, 12, 1)
+
+
+def _expected_months(banks: DataFrame, first_month: dt.date, last_month: dt.date, *columns: str) -> DataFrame:
+    """One row per registered bank and month it was open, with further register ``columns``."""
     start = F.greatest(F.lit(first_month), month_start("opened_on"))
     end = F.least(F.lit(last_month), F.coalesce(month_start("closed_on"), F.lit(last_month)))
-    expected = (
-        banks.select("bank_id", start.alias("_s"), end.alias("_e"))
+    return (
+        banks.select("bank_id", *columns, start.alias("_s"), end.alias("_e"))
         .where(F.col("_s") <= F.col("_e"))
-        .select("bank_id", F.explode(F.sequence("_s", "_e", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+        .select("bank_id", *columns, F.explode(F.sequence("_s", "_e", F.expr("INTERVAL 1 MONTH"))).alias("month"))
     )
-    reported = (
+
+
+def _reported_months(sheets: DataFrame) -> DataFrame:
+    """Bank months with at least one balance sheet."""
+    return (
         sheets.where(F.col("bank_id").isNotNull() & F.col("metric_date").isNotNull())
         .select(strip_blanks("bank_id").alias("bank_id"), month_start("metric_date").alias("month"))
         .distinct()
     )
-    return expected.join(reported, ["bank_id", "month"], "left_anti")
+
+
+def missing_reports(
+    banks: DataFrame, sheets: DataFrame, first_month: dt.date = FIRST_MONTH, last_month: dt.date = LAST_MONTH
+) -> DataFrame:
+    """Months in which a registered bank was open but sent no balance sheet."""
+    expected = _expected_months(banks, first_month, last_month)
+    return expected.join(_reported_months(sheets), ["bank_id", "month"], "left_anti")
+
+
+def reporting_coverage_by_state(
+    banks: DataFrame, sheets: DataFrame, first_month: dt.date = FIRST_MONTH, last_month: dt.date = LAST_MONTH
+) -> DataFrame:
+    """Per state and month, how many open registered banks there were and which share of them reported.
+
+    Banks without a state form a group of their own.
+    """
+    expected = _expected_months(banks, first_month, last_month, "state")
+    reported = _reported_months(sheets).withColumn("_sent", F.lit(True))
+    return (
+        expected.join(reported, ["bank_id", "month"], "left")
+        .groupBy("state", "month")
+        .agg(F.count(F.lit(1)).alias("open_banks"), F.count("_sent").alias("reporting_banks"))
+        .withColumn("share", F.col("reporting_banks") / F.col("open_banks"))
+    )
 
 
 def register_consistency(latest: DataFrame, banks: DataFrame) -> DataFrame:
@@ -218,3 +244,16 @@ SELECT group_id, month, members, {", ".join(AMOUNTS)},
        non_performing_loans / NULLIF(total_loans, 0) AS npl
 FROM s
 """
+
+REPORTING_COVERAGE_BY_STATE_SQL = """
+WITH b AS (
+  SELECT bank_id, state, greatest(DATE '2015-01-01', CAST(date_trunc('month', opened_on) AS DATE)) AS s,
+         least(DATE '2024-12-01', coalesce(CAST(date_trunc('month', closed_on) AS DATE), DATE '2024-12-01')) AS e
+  FROM banks),
+e AS (SELECT bank_id, state, CAST(unnest(generate_series(s, e, INTERVAL 1 MONTH)) AS DATE) AS month FROM b WHERE s <= e),
+r AS (SELECT DISTINCT trim(bank_id, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS bank_id,
+             CAST(date_trunc('month', metric_date) AS DATE) AS month
+      FROM balance_sheets WHERE bank_id IS NOT NULL AND metric_date IS NOT NULL)
+SELECT e.state, e.month, count(*) AS open_banks, count(r.month) AS reporting_banks, count(r.month) / count(*) AS share
+FROM e LEFT JOIN r ON r.bank_id = e.bank_id AND r.month = e.month GROUP BY e.state, e.month
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import month_start
-from ledgerlens.operators import metrics, sheets, store
+from ledgerlens.operators import metrics, report, sheets, store
 from ledgerlens.sources import financials, jdbc, sheet_csv
 from ledgerlens.sources.sinks import replace_partitions, write_parquet
 
@@ -46,6 +46,17 @@ def ingest_csv_files(spark: SparkSession, src: str, dst: str, *, infer: bool = F
     return spark.read.parquet(dst)
 
 
+def ingest_csv_folder(spark: SparkSession, folder: str, dst: str) -> DataFrame:
+    """Land all uploaded CSV files below ``folder`` as one typed table, replacing ``dst``.
+
+    The rules are those of :func:`ingest_balance_sheets`; ``file_name`` is the
+    path below ``folder``. Large files are read in splits by several tasks.
+    """
+    landed = sheet_csv.land_lines(sheet_csv.read_upload_lines(spark, folder)).drop("line_no")
+    write_parquet(landed, dst)
+    return spark.read.parquet(dst)
+
+
 def metrics_run(lines: DataFrame, out: str) -> DataFrame:
     """Short monthly run: land the uploads, then write the three graded ratio tables.
 
@@ -114,6 +125,37 @@ def publish_comparison(
                            custom_schema=read_types)
 
 
+def regulatory_report_run(
+    comparison: DataFrame,
+    out: str,
+    url: str,
+    properties: dict[str, str],
+    as_of: dt.datetime,
+    *,
+    query: str = 'SELECT * FROM benchmark_comparison ORDER BY "bank_id"',
+    column_types: str = DEFAULT_COLUMN_TYPES,
+    read_types: str | None = None,
+) -> DataFrame:
+    """Publish the comparison, query it back from the database and write every table of the report.
+
+    The database is asked once: its rows, stored with their percentages as
+    ``report_rows`` under ``out``, feed the executive summary (dated
+    ``as_of``), the bank scorecard, the chart series and the requirements
+    table, each written beside them. Returns the stored rows by bank.
+    """
+    spark = _spark(comparison)
+    publish_comparison(comparison, f"{out}/benchmark_comparison", url, properties,
+                       column_types=column_types, read_types=read_types)
+    answer = jdbc.read_query(spark, url, query, properties, custom_schema=read_types)
+    write_parquet(report.with_percentages(answer), f"{out}/report_rows")
+    rows = spark.read.parquet(f"{out}/report_rows")
+    write_parquet(report.compliance_summary(rows, as_of), f"{out}/compliance_summary")
+    write_parquet(report.bank_scorecard(rows), f"{out}/bank_scorecard")
+    write_parquet(report.metric_series(rows), f"{out}/metric_series")
+    write_parquet(report.requirements_table(rows), f"{out}/requirements_table")
+    return rows.orderBy("bank_id")
+
+
 def regulatory_metrics_rows(comparison: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
     """Comparison rows cut to the dashboard table's columns and stamped with the load time.
 

@@ -18,7 +18,9 @@ through Spark's CSV reader.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -189,6 +191,26 @@ def _reasoned_all(lines: DataFrame) -> DataFrame:
     )
 
 
+def read_upload_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Physical lines of all files below ``folder`` without each file's header line.
+
+    Spark's CSV reader drops the header wherever a file is split; a separator
+    that no text holds keeps every line in one column. Lines have no number
+    (``line_no`` is NULL), blank ones are left out, and ``file_name`` is the
+    path below ``folder``.
+    """
+    lines = spark.read.csv(
+        folder, schema="line string", header=True, enforceSchema=True, sep="\u0001", quote="", lineSep="\n",
+        recursiveFileLookup=True,
+    )
+    root = re.escape(urlparse(folder.rstrip("/")).path + "/")
+    # Paths come percent-encoded, with a plus sign standing for itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return lines.select(
+        F.regexp_replace(path, f"^.*?{root}", "").alias("file_name"), F.lit(None).cast("int").alias("line_no"), "line"
+    )
+
+
 def read_balance_sheet_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read balance-sheet CSV files with a header and the explicit schema (no inference)."""
     return spark.read.csv(path, header=True, schema=CSV_SCHEMA, mode="PERMISSIVE", dateFormat="yyyy-MM-dd")
