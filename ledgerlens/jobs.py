@@ -28,18 +28,21 @@ def _sheets(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "balance_sheets")
 
 
-def _latest(spark: SparkSession, folder: str) -> DataFrame:
-    """Current sheets with the key, ordering columns and amounts only.
+def _amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Sheets with the key, ordering columns and amounts only.
 
-    Projecting before the aggregate keeps unused columns (such as the
+    Projecting before the ranking keeps unused columns (such as the
     landing path) out of the Parquet scan.
     """
-    raw = _sheets(spark, folder).select(*KEY, "submission_id", "submitted_at", *AMOUNTS)
-    return sheets.latest_sheets(raw)
+    return _sheets(spark, folder).select(*KEY, "submission_id", "submitted_at", *AMOUNTS)
+
+
+def _latest(spark: SparkSession, folder: str) -> DataFrame:
+    return sheets.latest_sheets(_amounts(spark, folder))
 
 
 def _monthly(spark: SparkSession, folder: str) -> DataFrame:
-    return sheets.monthly_view(_latest(spark, folder))
+    return sheets.monthly_view(_amounts(spark, folder))
 
 
 def _comparison(spark: SparkSession, folder: str, units: str = "consistent") -> DataFrame:

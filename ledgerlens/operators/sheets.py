@@ -52,17 +52,17 @@ def latest_sheets(sheets: DataFrame, *, with_versions: bool = False) -> DataFram
     return latest.join(versions, list(KEY))
 
 
-def monthly_view(latest: DataFrame) -> DataFrame:
+def monthly_view(sheets: DataFrame) -> DataFrame:
     """One sheet per bank and calendar month: the current sheet with the greatest date.
 
     Adds ``month``, the first day of the period's month.  Banks that report
-    daily contribute their last report of each month.
+    daily contribute their last report of each month.  The month's greatest
+    date and that date's latest submission are chosen in one ranking.
     """
-    rest = [c for c in latest.columns if c not in ("bank_id", "metric_date")]
-    dated = latest.withColumn("month", month_start("metric_date"))
-    return first_per_key(dated, ["bank_id", "month"], [F.desc("metric_date")]).select(
-        "bank_id", "month", "metric_date", *rest
-    )
+    rest = [c for c in sheets.columns if c not in KEY]
+    dated = clean_keys(sheets).withColumn("month", month_start("metric_date"))
+    order = [F.desc("metric_date"), F.desc("submitted_at"), F.desc("submission_id")]
+    return first_per_key(dated, ["bank_id", "month"], order).select("bank_id", "month", "metric_date", *rest)
 
 
 def with_fractions(df: DataFrame, *, nan_to_null: bool = True, npl_name: str = "npl") -> DataFrame:

@@ -20,6 +20,11 @@ def test_latest_sheet_reduces_map_side_and_prunes_columns(spark, data_dir, capsy
     assert "PushedFilters: [IsNotNull(metric_date)]" in text
 
 
+def test_monthly_view_ranks_once(spark, data_dir, capsys):
+    text = plan(jobs._monthly(spark, f"{data_dir}/sf0.01"), capsys)
+    assert text.count("Exchange hashpartitioning") == 1 and "Partial" in text
+
+
 def test_metric_join_adds_no_exchange_above_the_filters(spark, data_dir, capsys):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:

@@ -37,10 +37,10 @@ def test_watermarked_months_close_once_and_drop_late_rows(spark, tmp_path):
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     schema = spark.createDataFrame([], SCHEMA).schema
     streams.watermarked_ratios_stream(spark, str(landing), schema, out, ckpt, allowance_days=45, files_per_trigger=1)
-    months = {r.month: r for r in spark.read.parquet(out).collect()}
-    # After the second batch the watermark (2 May) passes the close of January
-    # (31 January + 45 days) and of February; both close in the third batch,
-    # where the January straggler arrives too late.
+    months = {r.month: r for r in streams.read_closed_months(spark, out).collect()}
+    # After the second batch the watermark (1 May) is past the close of January
+    # (31 January + 45 days) and of February; the January straggler of the
+    # third batch arrives too late.
     assert set(months) == {jan, feb}
     j = months[jan]
     assert j.sheets == 2 and j.tier1_capital == 18.0 and j.risk_weighted_assets == 200.0
@@ -48,6 +48,13 @@ def test_watermarked_months_close_once_and_drop_late_rows(spark, tmp_path):
     f = months[feb]
     assert f.sheets == 2 and f.tier1_capital == 18.0 and f.late_rows == 0
 
+    # Two more stragglers, one of them delivered twice, come in a later batch.
+    more = [_row(7, "001", jan, 1.0, dt.datetime(2024, 6, 1)), _row(8, "002", jan, 1.0, dt.datetime(2024, 6, 2))]
+    spark.createDataFrame([*more, more[0]], SCHEMA).coalesce(1).write.mode("append").parquet(str(landing))
+    streams.watermarked_ratios_stream(spark, str(landing), schema, out, ckpt, allowance_days=45)
+    after = {r.month: r for r in streams.read_closed_months(spark, out).collect()}
+    assert after[jan].late_rows == 3 and after[jan].tier1_capital == 18.0 and after[feb] == f
+
 
 def test_profiles_cover_every_bank_once(spark, data_dir):
     folder = f"{data_dir}/sf0.01"

@@ -96,3 +96,61 @@ def test_file_ingest_lands_each_name_once(spark, tmp_path):
     streams.file_ingest_stream(spark, str(landing), out, str(tmp_path / "ckpt2"))
     again = sorted((r.file_name, r.bank_id) for r in streams.read_landed(spark, out).collect())
     assert again == rows
+
+
+def test_large_uploads_keep_their_line_numbers_across_splits(spark, tmp_path):
+    from ledgerlens.sources import sheet_csv
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # A made-up upload with a blank line, many times larger than a split.
+    lines = [sheet_csv.HEADER, "", *[f"{i:03d},2024-01-01,{i},2,3,4,5,6" for i in range(3, 400)]]
+    (landing / "big.csv").write_text("\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        streams.file_ingest_stream(spark, str(landing), str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    got = streams.read_landed(spark, str(tmp_path / "out")).collect()
+    assert sorted((r.line_no, r.bank_id) for r in got) == [(i, f"{i:03d}") for i in range(3, 400)]
+
+
+def test_a_stop_before_the_commit_loses_nothing(spark, tmp_path):
+    raw = spark.createDataFrame(ROWS, SCHEMA)
+    landing, out, ckpt = str(tmp_path / "landing"), tmp_path / "out", tmp_path / "ckpt"
+    raw.repartitionByRange(3, "submission_id").write.parquet(landing)
+    streams.latest_ratios_stream(spark, landing, raw.schema, str(out), str(ckpt), files_per_trigger=1)
+    want = sorted(map(str, metrics.benchmark_comparison(sheets.latest_sheets(raw)).collect()))
+    # As after a stop while the last batch was being written: half its files, no commit.
+    last = max(int(p.name) for p in (ckpt / "commits").iterdir() if p.name.isdigit())
+    for p in (ckpt / "commits").glob(f"*{last}*"):
+        p.unlink()
+    for p in next(out.glob(f"run=*/batch_id={last}")).glob("*part-*"):
+        p.unlink()
+    streams.latest_ratios_stream(spark, landing, raw.schema, str(out), str(ckpt), files_per_trigger=1)
+    assert sorted(map(str, streams.read_comparison(spark, str(out)).collect())) == want
+
+
+def test_streamed_financials_follow_changing_quarters(spark, tmp_path):
+    from ledgerlens.sources import financials
+
+    # Made-up responses: an ID whose quarter disappears and comes back, and one that never had any.
+    bodies = ['{"data": [{"data": {"ID": "a", "REPDTE": "20240331", "ASSET": 1}}]}',
+              '\n{"data": [{"data": {"ID": "a", "ASSET": 2}}, {"data": {"ID": "b", "ASSET": 3}}]}',
+              '{"data": [{"data": {"ID": "a", "REPDTE": "20240331", "ASSET": 4}}]}', "<html>busy</html>"]
+    landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
+    frames = []
+    for i, body in enumerate(bodies):
+        df = spark.createDataFrame([(i, 200, body)], "payload_id long, http_status int, body string").withColumn(
+            "fetched_at", F.lit(f"2024-05-0{i + 1} 00:00:00").cast("timestamp_ntz"))
+        df.coalesce(1).write.mode("append").parquet(landing)
+        frames.append(df)
+        streams.financials_latest_stream(spark, landing, df.schema, out, ckpt)
+    whole = frames[0].union(frames[1]).union(frames[2]).union(frames[3])
+    got = {r.data_id: r for r in streams.read_financials_latest(spark, out).collect()}
+    assert got == {r.data_id: r for r in financials.latest_records(whole).select(*financials.LATEST_COLUMNS).collect()}
+    assert got["a"].data_asset == 4 and got["a"].times_seen == 3 and got["b"].data_repdte is None
+    assert [r.reason for r in spark.read.parquet(f"{out}/quarantine").collect()] == ["invalid_json"]
+    # A new query reads everything again without counting twice.
+    streams.financials_latest_stream(spark, landing, frames[0].schema, out, str(tmp_path / "ckpt2"))
+    assert {r.data_id: r for r in streams.read_financials_latest(spark, out).collect()} == got

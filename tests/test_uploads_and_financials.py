@@ -86,6 +86,14 @@ def test_field_profile(spark):
     assert prof["REPDTE"].numbers == 1 and prof["REPDTE"].strings == 1 and prof["X"].records == 1
 
 
+def test_field_profile_compares_values_as_written(spark):
+    # Made-up values that are equal as numbers but not as text.
+    body = '{"data": [{"data": {"V": 1}}, {"data": {"V": 1.0}}, {"data": {"V": "1"}}, {"data": {"V": 1}}, {"data": {"V": null}}]}'
+    df = spark.createDataFrame([(1, 200, body)], "payload_id long, http_status int, body string")
+    (row,) = financials.field_profile(df).collect()
+    assert (row.records, row.nulls, row.numbers, row.strings, row.distinct_values) == (5, 1, 3, 1, 3)
+
+
 def test_csv_round_trip(spark, tmp_path):
     flat = financials.flatten_financials(payloads(spark))
     path = str(tmp_path / "fdic")
