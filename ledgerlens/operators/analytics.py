@@ -248,32 +248,20 @@ def forward_filled_calendar(monthly: DataFrame, last_month: dt.date = dt.date(20
 
     The calendar of each bank runs from its first reported month to
     ``last_month``; each month takes the whole monthly-view row of the latest
-    month at or before it.
+    month at or before it.  Every known month fills the gap up to the next one.
     """
-    df = with_fractions(monthly)
     end = F.lit(last_month)
-    starts = df.groupBy("bank_id").agg(F.min("month").alias("_start")).where(F.col("_start") <= end)
-    calendar = starts.select(
-        "bank_id", F.explode(F.sequence("_start", end, F.expr("INTERVAL 1 MONTH"))).alias("month")
-    )
-    known = df.select(
-        "bank_id", "month", F.struct(F.col("month").alias("m"), "car", "lcr", "npl").alias("_row")
-    )
-    carried = calendar.join(known, ["bank_id", "month"], "left").withColumn(
-        "_row",
-        F.last("_row", ignorenulls=True).over(
-            Window.partitionBy("bank_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
-        ),
-    )
-    return carried.select(
+    following = F.lead("month").over(Window.partitionBy("bank_id").orderBy("month"))
+    until = F.least(F.add_months(following, -1), end)  # a missing next month is skipped
+    known = with_fractions(monthly).withColumn("_until", until).where(F.col("month") <= end)
+    return known.withColumnRenamed("month", "source_month").select(
         "bank_id",
-        "month",
-        F.col("_row.car").alias("car"),
-        F.col("_row.lcr").alias("lcr"),
-        F.col("_row.npl").alias("npl"),
-        F.col("_row.m").alias("source_month"),
-        (F.col("_row.m") != F.col("month")).alias("filled"),
-    )
+        F.explode(F.sequence("source_month", "_until", F.expr("INTERVAL 1 MONTH"))).alias("month"),
+        "car",
+        "lcr",
+        "npl",
+        "source_month",
+    ).withColumn("filled", F.col("source_month") != F.col("month"))
 
 
 def benchmark_sensitivity(monthly: DataFrame, floors: tuple[float, ...] | None = None) -> DataFrame:

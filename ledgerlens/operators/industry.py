@@ -164,10 +164,12 @@ def quarter_coverage(payloads: DataFrame, banks: DataFrame) -> DataFrame:
 
     The number of registered banks at a date comes from a running sum of
     opening (+1) and closing (-1) events over the calendar, not from pairing
-    every bank with every quarter.
+    every bank with every quarter.  The responses are parsed once, into the
+    pairs of quarter and institution.
     """
-    rec = latest_records(payloads).withColumn("quarter", quarter_date()).where(F.col("quarter").isNotNull())
-    seen = rec.select("quarter", F.col("data_cert").alias("cert")).where(F.col("cert").isNotNull()).distinct()
+    rec = (latest_records(payloads).select(quarter_date().alias("quarter"), F.col("data_cert").alias("cert"))
+           .where(F.col("quarter").isNotNull()).distinct().checkpoint())
+    seen = rec.where(F.col("cert").isNotNull())
     reg = banks.where(F.col("cert").isNotNull()).select("cert", "opened_on", "closed_on")
     quarters = rec.select("quarter").distinct()
 

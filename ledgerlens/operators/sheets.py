@@ -87,16 +87,18 @@ def distinct_submissions(sheets: DataFrame) -> DataFrame:
 def redelivery_report(sheets: DataFrame) -> DataFrame:
     """Submissions delivered more than once, with the copy count.
 
+    Copies are counted by ID first, so only repeated submissions are compared.
     ``identical`` compares the smallest and largest full row of the
     submission: they are equal exactly when every copy is the same (NULL
     equals NULL and NaN equals NaN in Spark's ordering).
     """
     rest = [c for c in sheets.columns if c != "submission_id"]
     row = F.struct(*rest)
-    grouped = sheets.groupBy("submission_id").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(row).alias("_lo"), F.max(row).alias("_hi")
+    repeated = sheets.groupBy("submission_id").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    grouped = sheets.join(repeated, "submission_id").groupBy("submission_id", "copies").agg(
+        F.min(row).alias("_lo"), F.max(row).alias("_hi")
     )
-    return grouped.where(F.col("copies") > 1).select(
+    return grouped.select(
         "submission_id",
         F.col("_hi.bank_id").alias("bank_id"),
         F.col("_hi.metric_date").alias("metric_date"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_parquet(df: DataFrame, path: str, *, partition_by: list[str] | None = None) -> None:
@@ -17,10 +18,12 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
     """Overwrite only the partitions present in ``df``; other partitions stay as they are.
 
     Uses Spark's dynamic partition overwrite, so a rerun for the same
-    partitions rewrites them with the same content.
+    partitions rewrites them with the same content.  Rows are gathered by
+    partition first, and large ones split, so that the number of files follows
+    the data instead of tasks times partitions.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *[F.col(c) for c in partition_by]).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)

@@ -21,6 +21,7 @@ def test_month_partitions_replace_only_their_month(spark, tmp_path):
     changed = raw.withColumn("tier1_capital", F.col("tier1_capital") * 2)
     again = runs.reprocess_month(changed, dt.date(2024, 1, 1), path).collect()
     assert {r.bank_id for r in again} == {"001", "002"}
+    assert all(len(list(month.glob("part-*"))) == 1 for month in (tmp_path / "cmp").glob("month=*"))
     after = {r.bank_id: r for r in spark.read.parquet(path).where("month = date'2024-02-01'").collect()}
     assert before == after
     twice = runs.reprocess_month(changed, dt.date(2024, 1, 1), path).collect()
@@ -46,6 +47,20 @@ def test_database_round_trip_keeps_nulls_and_zeros(spark, tmp_path):
     assert "npl" in back.columns and "npl_ratio" not in back.columns
 
 
+def test_database_ranges_hold_equal_shares(spark):
+    from ledgerlens.sources import jdbc
+
+    # An in-memory database inside this JVM; no server is involved. One made-up date lies far in the future.
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(40)] + [dt.date(2051, 1, 1), None]
+    jdbc.write_table(spark.createDataFrame([(d, i) for i, d in enumerate(days)], "day date, n int"), url, "t", props)
+    back = jdbc.read_table(spark, url, "t", props, partition_column="day", rows_per_range=10)
+    sizes = [r["count"] for r in back.groupBy(F.spark_partition_id()).count().collect()]
+    assert sorted(sizes) == [1, 10, 10, 10, 11]
+    assert sorted(r.n for r in back.collect()) == list(range(42))
+
+
 def test_streamed_comparison_equals_batch(spark, tmp_path):
     raw = spark.createDataFrame(ROWS, SCHEMA)
     landing = str(tmp_path / "landing")
