@@ -11,7 +11,6 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +18,13 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.remembered import Remembered
+from ledgerlens.llm.remembered import in_portions, worker_state
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+HELD = 400_000  # words whose ids a worker remembers, about 80 MB
+CHARACTERS_AT_ONCE = 1_000_000
+
 # One character per byte: 256 letters that no rule of the library treats specially.
 _LETTERS = [chr(0x4E00 + b) for b in range(256)]
 _TO_LETTERS = dict(enumerate(_LETTERS))
@@ -67,33 +69,36 @@ class ByteBpe:
         self._tokens = dict((rank, token) for token, rank in in_order)
         self._split = regex.compile(SPLIT)
         self._wide = re.compile(r"\s(?:\s|\Z)")
-        self._words = Remembered(self._encode_word, 600_000)
-        self._stretches = Remembered(self._encode_stretch, 600_000)
-
-    def _encode_word(self, word: str) -> bytes:
-        return self._ranks[self._pieces.encode(_spelled(word.encode()))].tobytes()
-
-    def _encode_stretch(self, stretch: str) -> bytes:
-        return b"".join(map(self._words.__getitem__, self._split.findall(stretch)))
+        self._known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as 32-bit integers.
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as 32-bit integers.
 
         A single space before a word belongs to the word, so a text can be cut
-        there and each stretch be looked up if a task has met it before. Texts
-        with other white space between words are split as a whole.
+        there and each stretch be looked up if a worker has met it before. Texts
+        with other white space between words are split as a whole. What is new
+        is encoded once for all the texts.
         """
-        if "\0" in text or text[:1].isspace() or self._wide.search(text):
-            return self._encode_stretch(text)
-        return b"".join(map(self._stretches.__getitem__, text.replace(" ", "\0 ").split("\0")))
+        if len(self._known) > HELD:
+            self._known.clear()
+        known = self._known
+        cut = [self._split.findall(text) if "\0" in text or text[:1].isspace() or self._wide.search(text)
+               else text.replace(" ", "\0 ").split("\0") for text in texts]
+        new = {stretch: self._split.findall(stretch) for stretch in set().union(*cut).difference(known)}
+        words = list(set().union(*new.values()).difference(known))
+        found = self._pieces.encode([_spelled(word.encode()) for word in words], num_threads=1)
+        known.update(zip(words, (self._ranks[ids].tobytes() for ids in found)))
+        for stretch, parts in new.items():
+            if len(parts) != 1:
+                known[stretch] = b"".join(map(known.__getitem__, parts))
+        return [b"".join(map(known.__getitem__, parts)) for parts in cut]
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self._tokens.__getitem__, ids))
 
 
-@cache
 def _coder(ranks_file: str) -> ByteBpe:
-    return ByteBpe(read_ranks(ranks_file))
+    return worker_state(("byte bpe", ranks_file), lambda: ByteBpe(read_ranks(ranks_file)))
 
 
 def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
@@ -101,9 +106,10 @@ def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                found = list(map(_coder(ranks_file).encode, part.column(1).to_pylist()))
+            at = 0
+            for texts in in_portions(batch.column(1), CHARACTERS_AT_ONCE):
+                part, at = batch.slice(at, len(texts)), at + len(texts)
+                found = _coder(ranks_file).encode(texts)
                 ends = np.cumsum([0, *(len(x) // 4 for x in found)], dtype=np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)))
                 yield pa.RecordBatch.from_arrays([part.column(0), ids], ["doc_id", "ids"])

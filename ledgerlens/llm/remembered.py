@@ -1,8 +1,38 @@
-"""Encodings of words that a task has met before."""
+"""What Python workers keep between tasks: encoders, and the encodings of words met before."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Hashable, Iterator
+from typing import Any
+
+import pyarrow as pa
+
+_state: dict[Hashable, Any] = {}
+
+
+def worker_state(key: Hashable, make: Callable[[], Any]) -> Any:
+    """What ``make`` gives, kept for the later tasks of this worker that ask for the same ``key``.
+
+    Workers outlive the stage that started them, so asking for another key
+    first lets go of what was kept: a worker never holds the caches of two operators.
+    """
+    if key not in _state:
+        _state.clear()
+        _state[key] = make()
+    return _state[key]
+
+
+def in_portions(texts: pa.Array, characters: int) -> Iterator[list[str]]:
+    """The texts in lists of about ``characters`` characters, or one text if that is longer."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text.as_py())
+        size += len(held[-1])
+        if size >= characters:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
 
 
 class Remembered(dict):

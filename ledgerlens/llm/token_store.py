@@ -1,7 +1,8 @@
 """Token ids of a corpus in raw files, with constant-time access by document key.
 
 ``ids-*.bin`` hold the ids of all documents in ascending doc_id order as
-little-endian unsigned 32-bit integers. ``index-*.bin`` hold minimal perfect
+little-endian unsigned integers, of 16 bits if the vocabulary allows it and of
+32 otherwise; ``files`` tells the width. ``index-*.bin`` hold minimal perfect
 hash functions: each maps the keys of one hash range, without gaps, to the
 slots of a table with a fingerprint of the key and where its ids lie. A lookup
 hashes the key, reads one slot and compares the fingerprint, so keys that were
@@ -12,10 +13,9 @@ from __future__ import annotations
 
 import os
 import re
-import struct
 import uuid
 from collections.abc import Iterator
-from functools import cache, lru_cache
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +24,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.columns import stored
-from ledgerlens.llm.remembered import Remembered
+from ledgerlens.llm.remembered import in_portions, worker_state
 
 END_ID = 2
 KEYS_PER_INDEX = 200_000
+WORDS_HELD = 300_000  # words whose ids a task remembers, about 60 MB
+CHARACTERS_AT_ONCE = 1_000_000
 SLOT = np.dtype([("fingerprint", "<u4"), ("file", "<u4"), ("offset", "<u8"), ("ids", "<u8")])
 _GAMMA = 2  # bits per key on each level of a hash function
 
@@ -38,7 +40,9 @@ class WordEncoder:
     The tokenizer drops white space and never joins characters across it, so
     a text's ids are those of its space-separated words one after another. It
     also lowers case and parts letters from punctuation; words that differ
-    only in that share the ids of their letters.
+    only in that share the ids of their letters. Every word is encoded once for
+    many texts: those of letters alone go through the tokenizer as one long
+    text, which is cut again after each token that ends a word.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
@@ -46,30 +50,50 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        vocabulary = self._tokenizer.get_vocab()
+        self.kind = np.dtype("<u2" if max(vocabulary.values()) < 1 << 16 else "<u4")
+        self._ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._plain = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,]?)")
-        self._stems = Remembered(self._encode_stem, 600_000)
-        self._words = Remembered(self._encode_word, 600_000)
-
-    def _encode_stem(self, stem: str) -> bytes:
-        ids = self._tokenizer.encode_batch_fast([stem], add_special_tokens=False)[0].ids
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def _encode_word(self, word: str) -> bytes:
-        plain = self._plain.fullmatch(word)
-        return self._stems[plain[1].lower()] + self._stems[plain[2]] if plain else self._stems[word]
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as little-endian 32-bit integers."""
-        return b"".join(map(self._words.__getitem__, text.replace("\n", " ").split(" ")))
-
-
-@cache
-def _encoder(tokenizer_file: str) -> WordEncoder:
-    return WordEncoder(tokenizer_file)
+        self._words: dict[str, bytes] = {}
+
+    def _add(self, words: list[str]) -> None:
+        for word, found in zip(words, self._tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+            self._words[word] = np.array(found.ids, self.kind).tobytes()
+
+    def _add_letters(self, words: list[str]) -> None:
+        ids = np.array(self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, self.kind)
+        cuts = ((np.flatnonzero(self._ends[ids]) + 1) * ids.itemsize).tolist()
+        if len(cuts) != len(words):  # a vocabulary that marks the ends of words in another way
+            return self._add(words)
+        data = ids.tobytes()
+        self._words.update(zip(words, map(data.__getitem__, map(slice, [0, *cuts], cuts))))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian integers of the width of ``kind``."""
+        if len(self._words) > WORDS_HELD:
+            self._words.clear()
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        new = set().union([".", ","], *split).difference(self._words)
+        parts = {word: found.groups() for word in new if (found := self._plain.fullmatch(word))}
+        self._add([word for word in new if word not in parts])
+        self._add_letters(list({stem.lower() for stem, _ in parts.values()}.difference(self._words)))
+        known = self._words
+        for word, (stem, mark) in parts.items():
+            known[word] = known[stem.lower()] + known[mark] if mark else known[stem.lower()]
+        return [b"".join(map(known.__getitem__, words)) for words in split]
+
+
+def _shared(docs: DataFrame, folder: str) -> str:
+    """The folder as a full address: without a scheme it lies in the cluster's default file system, as for Spark."""
+    spark = docs.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    full = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return re.sub("^s3[an]://", "s3://", re.sub("^file:/+", "file:///", full))
 
 
 def _open(path: str) -> tuple[pa.fs.FileSystem, str]:
-    return pa.fs.FileSystem.from_uri(path if "://" in path or path.startswith("file:") else f"file://{path}")
+    return pa.fs.FileSystem.from_uri(path)
 
 
 def _write(path: str, parts: Iterator[bytes]) -> None:
@@ -162,36 +186,38 @@ def write(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = END_I
     another and rows without one come last; all can be looked up. An empty
     table gives an index without keys.
     """
-    end = np.array([end_id], "<u4").tobytes()
+    address = _shared(docs, folder)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         number, ids, sizes = TaskContext.get().partitionId(), [], []
+        encoder = worker_state(("word ids", tokenizer_file), lambda: WordEncoder(tokenizer_file))
+        width, end = encoder.kind.itemsize, np.array([end_id], encoder.kind).tobytes()
 
         def parts() -> Iterator[bytes]:
             for batch in batches:
                 ids.append(batch.column(0))
-                for text in batch.column(1):
-                    found = _encoder(tokenizer_file).encode(text.as_py())
-                    sizes.append(len(found) // 4 + 1)
-                    yield found
-                    yield end
+                for texts in in_portions(batch.column(1), CHARACTERS_AT_ONCE):
+                    for found in encoder.encode(texts):
+                        sizes.append(len(found) // width + 1)
+                        yield found
+                        yield end
 
-        _write(f"{folder}/ids-{number:06d}.bin", parts())
+        _write(f"{address}/ids-{number:06d}.bin", parts())
         n = np.array(sizes, np.int64)
         at = np.cumsum(n) - n
         for chunk in ids:
             m = len(chunk)
-            yield pa.RecordBatch.from_arrays([chunk, pa.array(np.full(m, number)), pa.array(at[:m]), pa.array(n[:m])],
-                                             ["doc_id", "file", "offset", "ids"])
+            yield pa.RecordBatch.from_arrays([chunk, pa.array(np.full(m, number)), pa.array(at[:m]), pa.array(n[:m]),
+                                              pa.array(np.full(m, width))], ["doc_id", "file", "offset", "ids", "width"])
             at, n = at[m:], n[m:]
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     ordered = (texts.repartitionByRange(F.col("doc_id").asc_nulls_last())
                .sortWithinPartitions(F.col("doc_id").asc_nulls_last(), F.xxhash64("text")))
-    places = stored(ordered.mapInArrow(encode, "doc_id long, file long, offset long, ids long"), "token_places")
-    places.groupBy("file").agg(F.sum("ids").alias("ids")).write.parquet(f"{folder}/files")
+    places = stored(ordered.mapInArrow(encode, "doc_id long, file long, offset long, ids long, width long"), "token_places")
+    places.groupBy("file").agg(F.sum("ids").alias("ids"), F.max("width").alias("width")).write.parquet(f"{folder}/files")
 
     again = places.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("d"))
     once = places.join(again, F.col("doc_id").eqNullSafe(F.col("d")), "left_anti").withColumn("copy", F.lit(0))
@@ -208,7 +234,7 @@ def write(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = END_I
         slots["fingerprint"][at] = _fingerprints(wanted)
         for c in ("file", "offset", "ids"):
             slots[c][at] = table.column(c).to_numpy()
-        _write(f"{folder}/index-{part:06d}.bin", iter([found.to_bytes(), slots.tobytes()]))
+        _write(f"{address}/index-{part:06d}.bin", iter([found.to_bytes(), slots.tobytes()]))
         return pa.table({"part": pa.array([part]), "keys": pa.array([len(at)])})
 
     (keys.select("key", "file", "offset", "ids", _part(ranges).alias("part")).groupBy("part")
@@ -234,10 +260,11 @@ def find(keys: DataFrame, folder: str) -> DataFrame:
     layout = indexes.first()
     if layout is None:
         return keys.sparkSession.createDataFrame([], "doc_id long, file long, offset long, ids long")
+    address = _shared(keys, folder)
 
     def look(table: pa.Table) -> pa.Table:
         wanted = table.column("key").to_numpy()
-        found, slots = _read_index(f"{folder}/index-{table.column('part')[0].as_py():06d}.bin")
+        found, slots = _read_index(f"{address}/index-{table.column('part')[0].as_py():06d}.bin")
         at = found.slots(wanted)
         known = at >= 0
         known[known] = slots["fingerprint"][at[known]] == _fingerprints(wanted[known])
@@ -256,12 +283,13 @@ def read(places: DataFrame, folder: str) -> DataFrame:
     """The ids of the documents at ``places`` (see :func:`find`).
 
     Returns doc_id, start (number of ids before the document in all files) and
-    ids, the raw bytes with the end id.
+    ids, as little-endian unsigned 32-bit integers with the end id.
     """
-    files = places.sparkSession.read.schema("file long, ids long").parquet(f"{folder}/files")
-    starts, total = {}, 0
-    for file, ids in sorted((r["file"], r["ids"]) for r in files.collect()):  # one row per file
-        starts[file], total = total, total + ids
+    files = places.sparkSession.read.schema("file long, ids long, width long").parquet(f"{folder}/files")
+    starts, kind, total = {}, "<u4", 0
+    for file, ids, width in sorted(map(tuple, files.collect())):  # one row per file
+        starts[file], kind, total = total, f"<u{width}", total + ids
+    address, size = _shared(places, folder), np.dtype(kind).itemsize
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, source = None, None
@@ -270,9 +298,10 @@ def read(places: DataFrame, folder: str) -> DataFrame:
             held = 0
             for doc_id, file, offset, ids in zip(*(c.to_pylist() for c in batch.columns)):
                 if file != current:
-                    fs, name = _open(f"{folder}/ids-{file:06d}.bin")
+                    fs, name = _open(f"{address}/ids-{file:06d}.bin")
                     current, source = file, fs.open_input_file(name)
-                out.append((doc_id, starts[file] + offset, source.read_at(4 * ids, 4 * offset)))
+                found = np.frombuffer(source.read_at(size * ids, size * offset), kind)
+                out.append((doc_id, starts[file] + offset, found.astype("<u4").tobytes()))
                 held += 4 * ids
                 if held > 16_000_000:
                     yield _rows(out)

@@ -10,6 +10,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.remembered import worker_state
+
 _BASE = 0x9E3779B97F4A7C15  # odd, so that no word drops out of a sequence's hash
 _REMEMBERED = 400_000
 DOCUMENTS_AT_ONCE = 256
@@ -25,13 +27,10 @@ class _Words(dict):
         return value
 
 
-_words = _Words()
-
-
 def of_words(text: bytes) -> np.ndarray:
     """One 64-bit hash per word of an UTF-8 text, words being separated by ASCII white space."""
     found = text.split()
-    return np.fromiter(map(_words.__getitem__, found), np.uint64, len(found))
+    return np.fromiter(map(worker_state("word hashes", _Words).__getitem__, found), np.uint64, len(found))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
