@@ -1,7 +1,7 @@
 """Ready-to-run corpus jobs over a folder of tables.
 
-Each takes a session and the folder holding ``documents``, ``labels`` and
-``benchmark`` as Parquet, applies one operator to all documents and returns a
+Each takes a session and the folder holding ``documents``, ``labels``,
+``benchmark`` and ``embeddings`` as Parquet, applies one operator to all rows and returns a
 compact result: numbers, verdicts and digests instead of texts. Files are
 written below the shared checkpoint folder. Tokenizer files come from the
 folder that the environment variable TOKENIZER_DIR names.
@@ -9,15 +9,17 @@ folder that the environment variable TOKENIZER_DIR names.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import (
-    byte_bpe, latent_leaks, line_spread, near_copies, quality_rules, repeated_passages, secret_ledger, site_quality,
-    token_store, toxic_clauses,
+    byte_bpe, latent_leaks, license_index, line_spread, near_copies, quality_rules, repeated_passages, secret_ledger,
+    site_quality, subvector_clusters, target_resampling, token_store, toxic_clauses,
 )
+from ledgerlens.llm.columns import stored
 from ledgerlens.session import run_dir
 from ledgerlens.sources.tables import read_table
 
@@ -104,3 +106,38 @@ def round_trip(docs: DataFrame) -> DataFrame:
 def line_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without lines that many sites share."""
     return line_spread.remove_boilerplate(_documents(spark, folder))
+
+
+# Phrases that settle a license by themselves; the others only add labels.
+SETTLED_BY = ("under the mit license", "apache license version 2", "cc by nc")
+
+
+def license_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Which licenses each document names, and where the settling phrases stand."""
+    found = license_index.find_licenses(_documents(spark, folder))
+    settled = F.filter("findings", lambda x: x["phrase"].isin(*SETTLED_BY))
+
+    def labels(findings: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(findings, lambda x: x["label"]))), ",")
+
+    starts = F.transform(settled, lambda x: x["start"])
+    return found.select("doc_id", "n_words", F.size(settled).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+                        F.array_max(starts).alias("last_word"), labels(settled).alias("base_labels"), labels(F.col("findings")).alias("labels"),
+                        F.coalesce(F.array_max(F.transform("findings", lambda x: x["share"])), F.lit(0.0)).alias("score"))
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a tenth of the documents so that their words resemble those of the benchmark."""
+    return target_resampling.resample(_documents(spark, folder), read_table(spark, folder, "benchmark"), percent=10, seed=2024)
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact k-means of the embeddings into eight clusters, with their inertia and a digest of each centroid."""
+    nearest, centroids = subvector_clusters.cluster(read_table(spark, folder, "embeddings"), n_clusters=8, rounds=10, dimensions=64, seed=3)
+    nearest = stored(nearest, "embedding_clusters")
+    inertia = dict(map(tuple, nearest.groupBy("cluster").agg(F.sum("distance")).collect()))  # one row per cluster
+    facts = spark.createDataFrame(
+        [(i, inertia[i], sum(inertia.values()), hashlib.sha256(",".join(map(str, centroid.tolist())).encode()).hexdigest())
+         for i, centroid in enumerate(centroids) if i in inertia],
+        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return nearest.join(F.broadcast(facts), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
