@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.remembered import in_portions, worker_state
+from ledgerlens.llm.remembered import forget_latest, in_portions, worker_state
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -79,8 +79,6 @@ class ByteBpe:
         with other white space between words are split as a whole. What is new
         is encoded once for all the texts.
         """
-        if len(self._known) > HELD:
-            self._known.clear()
         known = self._known
         cut = [self._split.findall(text) if "\0" in text or text[:1].isspace() or self._wide.search(text)
                else text.replace(" ", "\0 ").split("\0") for text in texts]
@@ -91,7 +89,9 @@ class ByteBpe:
         for stretch, parts in new.items():
             if len(parts) != 1:
                 known[stretch] = b"".join(map(known.__getitem__, parts))
-        return [b"".join(map(known.__getitem__, parts)) for parts in cut]
+        out = [b"".join(map(known.__getitem__, parts)) for parts in cut]
+        forget_latest(known, HELD)
+        return out
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self._tokens.__getitem__, ids))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Hashable, Iterator
+from itertools import islice
 from typing import Any
 
 import pyarrow as pa
@@ -22,6 +23,12 @@ def worker_state(key: Hashable, make: Callable[[], Any]) -> Any:
     return _state[key]
 
 
+def forget_latest(known: dict, room: int) -> None:
+    """Drop what was added last beyond ``room`` entries; words met first are mostly the frequent ones."""
+    for word in list(islice(reversed(known), max(0, len(known) - room))):
+        del known[word]
+
+
 def in_portions(texts: pa.Array, characters: int) -> Iterator[list[str]]:
     """The texts in lists of about ``characters`` characters, or one text if that is longer."""
     held, size = [], 0

@@ -24,11 +24,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.columns import stored
-from ledgerlens.llm.remembered import in_portions, worker_state
+from ledgerlens.llm.remembered import forget_latest, in_portions, worker_state
 
 END_ID = 2
 KEYS_PER_INDEX = 200_000
-WORDS_HELD = 300_000  # words whose ids a task remembers, about 60 MB
+WORDS_HELD = 500_000  # words whose ids a worker remembers, about 100 MB
 CHARACTERS_AT_ONCE = 1_000_000
 SLOT = np.dtype([("fingerprint", "<u4"), ("file", "<u4"), ("offset", "<u8"), ("ids", "<u8")])
 _GAMMA = 2  # bits per key on each level of a hash function
@@ -71,8 +71,6 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian integers of the width of ``kind``."""
-        if len(self._words) > WORDS_HELD:
-            self._words.clear()
         split = [text.replace("\n", " ").split(" ") for text in texts]
         new = set().union([".", ","], *split).difference(self._words)
         parts = {word: found.groups() for word in new if (found := self._plain.fullmatch(word))}
@@ -81,7 +79,9 @@ class WordEncoder:
         known = self._words
         for word, (stem, mark) in parts.items():
             known[word] = known[stem.lower()] + known[mark] if mark else known[stem.lower()]
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        out = [b"".join(map(known.__getitem__, words)) for words in split]
+        forget_latest(known, WORDS_HELD)
+        return out
 
 
 def _shared(docs: DataFrame, folder: str) -> str:
