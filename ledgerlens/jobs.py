@@ -17,7 +17,7 @@ from ledgerlens.operators import analytics, industry, metrics, models, register,
 from ledgerlens.plans import runs
 from ledgerlens.rules import AMOUNTS, KEY
 from ledgerlens.session import run_dir, shared_dir
-from ledgerlens.sources import financials, sheet_csv
+from ledgerlens.sources import financials, full_width, sheet_csv
 from ledgerlens.sources.tables import read_table
 
 # Default run time of the report jobs; pass another to the operators directly.
@@ -183,6 +183,13 @@ def financials_flatten(spark: SparkSession, folder: str) -> DataFrame:
     return financials.flatten_financials(_payloads(spark, folder))
 
 
+def financials_full_width(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored as ``financials_full_width`` with a column per field found, replacing the earlier copy; returns its filled cells."""
+    with full_width.exact_names(spark):
+        wide = full_width.write_full_width(_payloads(spark, folder), f"{shared_dir(spark)}/ledgerlens/tables/financials_full_width")
+        return _replaced(spark, full_width.filled_cells(wide), "financials_cells")
+
+
 def fdic_payload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     path = run_dir(spark, "fdic_payload_quarantine")
     financials.payload_quarantine(_payloads(spark, folder)).write.mode("overwrite").parquet(path)
