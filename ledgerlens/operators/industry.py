@@ -2,13 +2,9 @@
 
 Quarterly industry averages are joined to bank periods "as of" a date: each
 bank period takes the latest quarter on or before it.  Spark has no as-of
-join, so :func:`asof_join` turns it into equi-joins: the (small) quarterly
-table is expanded into one row per calendar day between consecutive quarter
-dates and joined on the exact date; dates after the last quarter take the
-last quarter through a second equi-join on the key alone.  Both right-hand
-tables are bounded by the calendar (days × keys) rather than by the data, so
-Spark may broadcast them; adaptive execution decides from their measured
-size.
+join, so :func:`asof_join` gathers the (small) quarterly table into one sorted
+array per key and looks each bank period up in it by halving.  The bank
+periods stay where they are: they are neither shuffled nor paired with quarters.
 """
 
 from __future__ import annotations
@@ -38,38 +34,24 @@ def asof_join(
     """Attach to each left row the right row with the latest ``right_date`` <= ``left_date``.
 
     ``right`` must hold at most one row per (keys, right_date), and the keys
-    must be low-cardinality codes (a state, or none).  Left rows with no
-    earlier right row get NULLs.  Right columns other than the keys keep their
-    names; ``right_date`` is kept too.
-
-    The day table joins on (keys, date), which spreads the left side over
-    all partitions whatever the strategy.  The "after the last quarter" table
-    holds one row per key value, so it is broadcast: joined on the keys alone
-    it would otherwise send every left row with the same key to one task.
-    Without keys it is a single row, read as a scalar subquery.  The window
-    that pairs consecutive quarter dates runs over the right table only,
-    which is bounded by the calendar.
+    must be low-cardinality codes (a state, or none): its rows, bounded by the
+    calendar for each key, are sent to every task.  Left rows with no earlier
+    right row get NULLs.  Right columns other than the keys keep their names;
+    ``right_date`` is kept too.
     """
     keys = keys or []
     values = [c for c in right.columns if c not in keys]
-    order = Window.partitionBy(*keys).orderBy(right_date) if keys else Window.orderBy(right_date)
-    ranged = right.withColumn("_until", F.lead(right_date).over(order))
-    days = ranged.where(F.col("_until").isNotNull()).select(
-        *keys,
-        F.explode(F.sequence(F.col(right_date), F.date_sub("_until", 1))).alias(left_date),
-        F.struct(*values).alias("_v"),
-    )
-    last = ranged.where(F.col("_until").isNull()).select(*keys, F.struct(*values).alias("_last"))
-    joined = left.join(days, [*keys, left_date], "left")
-    if keys:
-        joined = joined.join(F.broadcast(last), keys, "left")
-        last_value = F.col("_last")
-    else:
-        # Without keys the last row is a single value: a scalar subquery, not a join.
-        last_value = last.select("_last").scalar()
-    after_last = last_value.getField(right_date) <= F.col(left_date)
-    chosen = F.coalesce(F.col("_v"), F.when(after_last, last_value))
-    return joined.select(*left.columns, *[chosen.getField(c).alias(c) for c in values])
+    entries = F.array_sort(F.collect_list(F.struct(F.col(right_date).alias("at"), F.struct(*values).alias("row"))))
+    halving = F.sequence(F.floor(F.log2(F.size("entries"))), F.lit(0), F.lit(-1))
+    table = right.where(F.col(right_date).isNotNull()).groupBy(*keys).agg(entries.alias("entries")).select(*keys, F.struct(
+        F.col("entries.at").alias("dates"), F.col("entries.row").alias("rows"),
+        F.transform(halving, lambda k: F.pow(F.lit(2), k).cast("int")).alias("steps")).alias("_table"))
+    looked_up = left.join(F.broadcast(table), keys, "left") if keys else left.withColumn("_table", table.scalar())
+    # How many dates are not later: take each step, from the largest, that stays within them.
+    earlier = F.aggregate("_table.steps", F.lit(0), lambda n, step: F.when(
+        F.get("_table.dates", n + step - 1) <= F.col(left_date), n + step).otherwise(n))
+    found = looked_up.select(*left.columns, F.get("_table.rows", earlier - 1).alias("_found"))
+    return found.select(*left.columns, *[F.col("_found").getField(c).alias(c) for c in values])
 
 
 def industry_quarterly_averages(payloads: DataFrame) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from ledgerlens import jobs
-from ledgerlens.operators import metrics
+from ledgerlens.operators import industry, metrics
 
 
 def plan(df, capsys) -> str:
@@ -47,3 +49,26 @@ def test_report_tables_stay_in_the_jvm(spark, data_dir, capsys):
     for job in (jobs.bank_scorecard, jobs.metric_series, jobs.sheet_line_quarantine, jobs.financials_flatten):
         text = plan(job(spark, folder), capsys)
         assert "Python" not in text and "ArrowEval" not in text
+
+
+def test_asof_lookup_does_not_move_the_sheets(spark, data_dir, capsys):
+    text = plan(jobs.industry_benchmarks(spark, f"{data_dir}/sf0.01"), capsys)
+    # The only exchange of rows ranks submissions by bank and period; nothing is dealt out by date alone.
+    assert text.count("Exchange hashpartitioning") == text.count("Exchange hashpartitioning(bank_id") == 1
+    assert "Join" not in text
+
+
+def test_asof_join_takes_the_latest_earlier_row(spark):
+    days = [dt.date(2020, 1, 1) + dt.timedelta(n) for n in range(0, 400, 7)]
+    right = [(s, d, i) for s in ("a", "b") for i, d in enumerate(days[:57 if s == "a" else 1])]
+    left = [(s, dt.date(2019, 12, 25) + dt.timedelta(n)) for s in ("a", "b", "c", None) for n in range(0, 440, 3)] + [("a", None), ("a", dt.date(2099, 1, 1))]
+    got = industry.asof_join(spark.createDataFrame(left, "state string, day date"),
+                             spark.createDataFrame(right, "state string, quarter date, n int"), "day", "quarter", ["state"])
+    want = []
+    for state, day in left:
+        known = [(q, n) for s, q, n in right if s == state and day is not None and q <= day]
+        want.append((state, day, *max(known, default=(None, None))))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(want, key=repr)
+    nothing = industry.asof_join(spark.createDataFrame(left, "state string, day date"),
+                                 spark.createDataFrame([], "quarter date, n int"), "day", "quarter")
+    assert nothing.where("n is not null").count() == 0 and nothing.count() == len(left)
