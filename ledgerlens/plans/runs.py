@@ -116,11 +116,11 @@ def publish_comparison(
     """Write the comparison to Parquet and to a database table; return the database copy.
 
     The comparison is computed once: the Parquet copy feeds the database
-    write.  The database copy names ``npl_ratio`` as ``npl``; the table is
-    dropped and recreated.
+    write.  The database copy names ``npl_ratio`` as ``npl``; its readers find
+    the old table until the new one is complete.
     """
     stored = write_comparison(comparison, parquet_path)
-    jdbc.write_table(stored.withColumnRenamed("npl_ratio", "npl"), url, table, properties, column_types=column_types)
+    jdbc.replace_table(stored.withColumnRenamed("npl_ratio", "npl"), url, table, properties, column_types=column_types)
     return jdbc.read_table(_spark(comparison), url, table, properties, partition_column="metric_date",
                            custom_schema=read_types)
 
@@ -133,12 +133,15 @@ def regulatory_report_run(
     as_of: dt.datetime,
     *,
     query: str = 'SELECT * FROM benchmark_comparison ORDER BY "bank_id"',
+    partition_column: str | None = "metric_date",
+    rows_per_range: int = 1_000_000,
     column_types: str = DEFAULT_COLUMN_TYPES,
     read_types: str | None = None,
 ) -> DataFrame:
     """Publish the comparison, query it back from the database and write every table of the report.
 
-    The database is asked once: its rows, stored with their percentages as
+    The database is asked in ranges of ``partition_column``, so that several
+    tasks fetch the answer: its rows, stored with their percentages as
     ``report_rows`` under ``out``, feed the executive summary (dated
     ``as_of``), the bank scorecard, the chart series and the requirements
     table, each written beside them. Returns the stored rows by bank.
@@ -146,7 +149,8 @@ def regulatory_report_run(
     spark = _spark(comparison)
     publish_comparison(comparison, f"{out}/benchmark_comparison", url, properties,
                        column_types=column_types, read_types=read_types)
-    answer = jdbc.read_query(spark, url, query, properties, custom_schema=read_types)
+    answer = jdbc.read_query(spark, url, query, properties, partition_column=partition_column,
+                             rows_per_range=rows_per_range, custom_schema=read_types)
     write_parquet(report.with_percentages(answer), f"{out}/report_rows")
     rows = spark.read.parquet(f"{out}/report_rows")
     write_parquet(report.compliance_summary(rows, as_of), f"{out}/compliance_summary")
@@ -180,8 +184,8 @@ def load_regulatory_metrics(
     read_types: str | None = None,
 ) -> DataFrame:
     """Replace the database table ``regulatory_metrics`` and read it back."""
-    jdbc.write_table(regulatory_metrics_rows(comparison, loaded_at), url, table, properties,
-                     column_types=column_types)
+    jdbc.replace_table(regulatory_metrics_rows(comparison, loaded_at), url, table, properties,
+                       column_types=column_types)
     return jdbc.read_table(_spark(comparison), url, table, properties, partition_column="metric_date",
                            custom_schema=read_types)
 
