@@ -79,12 +79,9 @@ def graded_ratios(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def metrics_join(spark: SparkSession, folder: str) -> DataFrame:
-    # Each metric table scans only its own amounts; their ranking filters are
-    # hash-partitioned on the key, so the joins add no further shuffle.
-    latest = _latest(spark, folder)
-    return metrics.join_metrics(
-        metrics.capital_adequacy(latest), metrics.liquidity_coverage(latest), metrics.loan_quality(latest)
-    )
+    """The three metric tables are stored in buckets by key first, as separate jobs would leave them, and join bucket by bucket."""
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return metrics.join_metrics(*runs.write_joinable_metrics(_latest(spark, folder), run_dir(spark, "metrics_join"), buckets))
 
 
 def benchmark_comparison(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import month_start
 from ledgerlens.operators import metrics, report, sheets, store
+from ledgerlens.rules import KEY
 from ledgerlens.sources import financials, jdbc, sheet_csv
-from ledgerlens.sources.sinks import replace_partitions, write_parquet
+from ledgerlens.sources.sinks import replace_partitions, write_bucketed, write_parquet
 
 
 def _spark(df: DataFrame) -> SparkSession:
@@ -94,6 +95,20 @@ def validate_and_split(raw: DataFrame, clean_path: str, quarantine_path: str) ->
     )
 
 
+def write_joinable_metrics(latest: DataFrame, out: str, buckets: int) -> list[DataFrame]:
+    """Store the three metric tables of the current sheets so that they join by key without a shuffle.
+
+    The sheets are ranked and dealt into buckets once; the metric tables
+    (``car_metrics``, ``lcr_metrics`` and ``npl_metrics`` below ``out``) are
+    computed bucket by bucket from that copy.
+    """
+    current = write_bucketed(latest, f"{out}/balance_sheets", list(KEY), buckets)
+    return [write_bucketed(graded.select(*KEY, *added), f"{out}/{name}", list(KEY), buckets) for name, graded, added in (
+        ("car_metrics", metrics.capital_adequacy(current), ("car", "benchmark_car", "car_status")),
+        ("lcr_metrics", metrics.liquidity_coverage(current), ("lcr", "benchmark_lcr", "lcr_status")),
+        ("npl_metrics", metrics.loan_quality(current), ("npl_ratio", "benchmark_npl", "npl_status")))]
+
+
 def write_comparison(comparison: DataFrame, path: str) -> DataFrame:
     """Write the comparison as Parquet, replacing the earlier copy, and read it back."""
     write_parquet(comparison, path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,19 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
     )
 
 
+def write_bucketed(df: DataFrame, path: str, keys: list[str], buckets: int) -> DataFrame:
+    """Write ``df`` into a fresh folder, dealt into buckets by the keys and sorted by them, and read it back.
+
+    Tables stored with the same keys and number of buckets join without moving
+    a row.  Bucketing is kept in the session's catalog, under a name of its own
+    that only the returned table uses.
+    """
+    name = f"bucketed_{uuid.uuid4().hex}"
+    spark = df.sparkSession
+    df.write.bucketBy(buckets, *keys).sortBy(*keys).option("path", path).saveAsTable(name, format="parquet")
+    return spark.table(name)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """CSV with a header line; fields with commas, quotes or line breaks are quoted.
 

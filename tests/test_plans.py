@@ -27,14 +27,16 @@ def test_monthly_view_ranks_once(spark, data_dir, capsys):
     assert text.count("Exchange hashpartitioning") == 1 and "Partial" in text
 
 
-def test_metric_join_adds_no_exchange_above_the_filters(spark, data_dir, capsys):
+def test_stored_metric_tables_join_without_an_exchange(spark, data_dir, capsys):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        text = plan(jobs.metrics_join(spark, f"{data_dir}/sf0.01"), capsys)
+        joined = jobs.metrics_join(spark, f"{data_dir}/sf0.01")
+        text = plan(joined, capsys)
+        rows = joined.count()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert text.count("SortMergeJoin") == 2
-    assert text.count("Exchange hashpartitioning") == 3
+    assert text.count("SortMergeJoin") == 2 and "Exchange" not in text
+    assert rows == jobs._latest(spark, f"{data_dir}/sf0.01").count()
 
 
 def test_asof_jobs_use_no_pairwise_joins(spark, data_dir, capsys):
