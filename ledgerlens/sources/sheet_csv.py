@@ -22,7 +22,7 @@ import re
 from functools import reduce
 from urllib.parse import urlparse
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -191,24 +191,37 @@ def _reasoned_all(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_upload_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Physical lines of all files below ``folder`` without each file's header line.
-
-    Spark's CSV reader drops the header wherever a file is split; a separator
-    that no text holds keeps every line in one column. Lines have no number
-    (``line_no`` is NULL), blank ones are left out, and ``file_name`` is the
-    path below ``folder``.
-    """
-    lines = spark.read.csv(
-        folder, schema="line string", header=True, enforceSchema=True, sep="\u0001", quote="", lineSep="\n",
-        recursiveFileLookup=True,
-    )
+def located_lines(text: DataFrame, folder: str) -> DataFrame:
+    """Lines of text files below ``folder`` with their file's path below it and the split they were read from."""
     root = re.escape(urlparse(folder.rstrip("/")).path + "/")
     # Paths come percent-encoded, with a plus sign standing for itself.
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return lines.select(
-        F.regexp_replace(path, f"^.*?{root}", "").alias("file_name"), F.lit(None).cast("int").alias("line_no"), "line"
-    )
+    return text.select(F.regexp_replace(path, f"^.*?{root}", "").alias("file_name"),
+                       F.col("_metadata.file_block_start").alias("split"), F.col("value").alias("line"))
+
+
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """Lines with their number in the file, for rows in reading order with columns file_name, split and line.
+
+    A split is read by one task in order, so a line's place in its split is
+    known at once; the line counts of the file's earlier splits are added.
+    """
+    read = lines.withColumn("_at", F.monotonically_increasing_id()).checkpoint()
+    splits = read.groupBy("file_name", "split").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    line_no = (F.col("_before") + F.col("_at") - F.col("_first") + 1).cast("int")
+    return read.join(splits, ["file_name", "split"]).select("file_name", line_no.alias("line_no"), "line")
+
+
+def read_upload_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Physical lines of all files below ``folder``; ``file_name`` is the path below it.
+
+    Large files are read in splits by several tasks, and every line, blank
+    ones included, has its number, so that line 1 is the header whatever it holds.
+    """
+    text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(folder)
+    return numbered_lines(located_lines(text, folder))
 
 
 def read_balance_sheet_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from ledgerlens.plans import runs
 from ledgerlens.sources import financials, sheet_csv
 
 HEADER = sheet_csv.HEADER
@@ -102,3 +103,27 @@ def test_csv_round_trip(spark, tmp_path):
     assert sorted(back.collect()) == sorted(flat.collect())
     header = [p for p in (tmp_path / "fdic").iterdir() if p.name.startswith("part-")][0].read_text().splitlines()[0]
     assert header.startswith("payload_id,position,score,data.CERT,data.REPDTE")
+
+
+def test_a_folder_of_files_lands_like_its_lines(spark, tmp_path):
+    """Line 1 is the header even if it is blank, in files that several tasks read; the files are made up."""
+    row = "{:09d},2024-01-01,1,2,3,4,5,6"
+    files = {
+        "a b+c/blank first.csv": ["", row.format(1), "", row.format(2)],
+        "a b+c/marked.csv": ["\ufeffbank_id,metric_date", row.format(3), "# note", "one,field"],
+        "long.csv": [row.format(0), *map(row.format, range(10, 400))],
+        "header only.csv": ["bank_id"],
+    }
+    for name, lines in files.items():
+        path = tmp_path / "in" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes("".join(f"{line}\n" for line in lines).encode())
+    table = spark.createDataFrame([(n, i + 1, line) for n, lines in files.items() for i, line in enumerate(lines)],
+                                  "file_name string, line_no int, line string")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        got = runs.ingest_csv_folder(spark, f"{tmp_path}/in", f"{tmp_path}/out").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    want = sheet_csv.land_lines(table).drop("line_no").collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, want), key=repr) and len(got) == 393
