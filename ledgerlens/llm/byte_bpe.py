@@ -22,7 +22,7 @@ from ledgerlens.llm.remembered import forget_latest, in_portions, worker_state
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-HELD = 400_000  # words whose ids a worker remembers, about 80 MB
+HELD = 250_000  # words whose ids a worker remembers, about 50 MB
 CHARACTERS_AT_ONCE = 1_000_000
 
 # One character per byte: 256 letters that no rule of the library treats specially.
