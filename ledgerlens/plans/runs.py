@@ -9,6 +9,8 @@ as Parquet and read back, which both avoids recomputation and cuts lineage.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -228,6 +230,37 @@ def reprocess_month(raw: DataFrame, month: dt.date, path: str) -> DataFrame:
     )
 
 
+class Steps:
+    """Remembers, in a folder of records, which steps of a run are done and what they were made from.
+
+    A step is skipped if its record names the same inputs; a step whose inputs
+    have no files, and so no lasting identity, is always run.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, inputs: list[DataFrame], *settings: object) -> None:
+        files = [sorted(frame.inputFiles()) for frame in inputs]
+        self._spark, self._folder = spark, folder
+        self._made_from = hashlib.sha256(repr((files, settings)).encode()).hexdigest() if all(files) else None
+
+    def run(self, name: str, work: Callable[[], object]) -> bool:
+        """Do ``work`` and record it, unless the record shows that it is done; tells whether it was run."""
+        path = f"{self._folder}/{name}"
+        if self._made_from is not None and self._recorded(path) == self._made_from:
+            return False
+        work()
+        self._spark.range(1).select(F.lit(self._made_from or "").alias("made_from")).coalesce(1).write.mode("overwrite").json(path)
+        return True
+
+    def _recorded(self, path: str) -> str | None:
+        try:
+            record = self._spark.read.schema("made_from string").json(path).first()
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+        return record and record["made_from"]
+
+
 def monthly_regulatory_run(
     raw: DataFrame,
     payloads: DataFrame,
@@ -247,16 +280,19 @@ def monthly_regulatory_run(
 
     Steps, each replacing its output: flattened financials as CSV, the three
     metric tables, the comparison as Parquet and in the database, then the
-    dashboard table.  A rerun after a failed step redoes the steps and ends
-    with the same outputs.
+    dashboard table.  A rerun over the same input files after a stop skips the
+    steps that were finished and ends with the same outputs; the database
+    tables, which others may change, are written by every run.
     """
-    financials.write_financials_csv(financials.flatten_financials(payloads), f"{out}/fdic_benchmark")
-    latest = sheets.latest_sheets(raw)
-    write_parquet(latest, f"{out}/balance_sheets")
-    current = _spark(raw).read.parquet(f"{out}/balance_sheets")
-    write_parquet(metrics.capital_adequacy(current), f"{out}/car_metrics")
-    write_parquet(metrics.liquidity_coverage(current), f"{out}/lcr_metrics")
-    write_parquet(metrics.loan_quality(current), f"{out}/npl_metrics")
+    spark = _spark(raw)
+    from_payloads = Steps(spark, f"{out}/_steps", [payloads])
+    from_payloads.run("financials", lambda: financials.write_financials_csv(
+        financials.flatten_financials(payloads), f"{out}/fdic_benchmark"))
+    steps = Steps(spark, f"{out}/_steps", [raw], units)
+    steps.run("balance_sheets", lambda: write_parquet(sheets.latest_sheets(raw), f"{out}/balance_sheets"))
+    current = spark.read.parquet(f"{out}/balance_sheets")
+    for table, graded in (("car_metrics", metrics.capital_adequacy), ("lcr_metrics", metrics.liquidity_coverage), ("npl_metrics", metrics.loan_quality)):
+        steps.run(table, lambda: write_parquet(graded(current), f"{out}/{table}"))
     published = publish_comparison(metrics.benchmark_comparison(current, units), f"{out}/benchmark_comparison",
                                    url, properties, column_types=column_types, read_types=read_types)
     comparison = published.withColumnRenamed("npl", "npl_ratio")
@@ -264,20 +300,29 @@ def monthly_regulatory_run(
                                    column_types=column_types, read_types=read_types)
 
 
-def _committed_versions(spark: SparkSession, root: str) -> list[int]:
+# A stored table keeps this many versions; the next one takes the place of the oldest.
+KEPT_VERSIONS = 4
+
+
+def _latest_version(spark: SparkSession, root: str) -> int | None:
+    """The highest number in the commit log, which holds one record per kept version."""
     try:
-        log = spark.read.json(f"{root}/_commits")
+        log = spark.read.schema("version long").option("ignoreMissingFiles", True).json(f"{root}/_commits")
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
-        return []
-    return [r[0] for r in log.select("version").distinct().collect()]
+        return None
+    return log.agg(F.max("version")).first()[0]
+
+
+def _place(root: str, version: int) -> str:
+    return f"{root}/v={version % KEPT_VERSIONS}"
 
 
 def read_versioned(spark: SparkSession, root: str) -> DataFrame | None:
     """The latest committed version of a table written by :func:`write_versioned`."""
-    versions = _committed_versions(spark, root)
-    return spark.read.parquet(f"{root}/v={max(versions)}") if versions else None
+    latest = _latest_version(spark, root)
+    return None if latest is None else spark.read.parquet(_place(root, latest))
 
 
 def write_versioned(df: DataFrame, root: str) -> DataFrame:
@@ -285,14 +330,17 @@ def write_versioned(df: DataFrame, root: str) -> DataFrame:
 
     Readers follow the commit log, so they see the old or the new contents,
     never a partial write; a version left uncommitted by a crash is simply
-    rewritten by the next attempt.
+    rewritten by the next attempt.  The table takes the space of
+    ``KEPT_VERSIONS`` versions however often it is written, and who reads one
+    of the versions before the latest can go on until its place is taken.
     """
     spark = _spark(df)
-    versions = _committed_versions(spark, root)
-    nxt = (max(versions) + 1) if versions else 0
-    write_parquet(df, f"{root}/v={nxt}")
-    spark.range(1).select(F.lit(nxt).alias("version")).write.mode("append").json(f"{root}/_commits")
-    return spark.read.parquet(f"{root}/v={nxt}")
+    latest = _latest_version(spark, root)
+    version = 0 if latest is None else latest + 1
+    write_parquet(df, _place(root, version))
+    record = spark.range(1).select(F.lit(version).alias("version")).coalesce(1)
+    record.write.mode("overwrite").json(f"{root}/_commits/of={version % KEPT_VERSIONS}")
+    return spark.read.parquet(_place(root, version))
 
 
 def upsert_store(raw: DataFrame, stored: DataFrame, loaded_at: dt.datetime, root: str) -> DataFrame:
