@@ -120,7 +120,7 @@ def compliance_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def metric_series(spark: SparkSession, folder: str) -> DataFrame:
-    return report.metric_series(_comparison(spark, folder))
+    return runs.write_chart_series(_comparison(spark, folder), run_dir(spark, "metric_series"))
 
 
 def requirements_table(spark: SparkSession, folder: str) -> DataFrame:

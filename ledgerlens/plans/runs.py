@@ -13,7 +13,7 @@ import hashlib
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import month_start
@@ -142,6 +142,17 @@ def publish_comparison(
                            custom_schema=read_types)
 
 
+def write_chart_series(comparison: DataFrame, rows_path: str) -> DataFrame:
+    """Store the comparison and return the chart series made from the stored rows.
+
+    The height of each chart depends on all rows; it is observed while they
+    are written, so the comparison is computed once.
+    """
+    largest = Observation()
+    write_parquet(comparison.observe(largest, *report.largest_ratios(comparison)), rows_path)
+    return report.metric_series(_spark(comparison).read.parquet(rows_path), largest.get)
+
+
 def regulatory_report_run(
     comparison: DataFrame,
     out: str,
@@ -168,11 +179,11 @@ def regulatory_report_run(
                        column_types=column_types, read_types=read_types)
     answer = jdbc.read_query(spark, url, query, properties, partition_column=partition_column,
                              rows_per_range=rows_per_range, custom_schema=read_types)
-    write_parquet(report.with_percentages(answer), f"{out}/report_rows")
+    series = write_chart_series(report.with_percentages(answer), f"{out}/report_rows")
     rows = spark.read.parquet(f"{out}/report_rows")
     write_parquet(report.compliance_summary(rows, as_of), f"{out}/compliance_summary")
     write_parquet(report.bank_scorecard(rows), f"{out}/bank_scorecard")
-    write_parquet(report.metric_series(rows), f"{out}/metric_series")
+    write_parquet(series, f"{out}/metric_series")
     write_parquet(report.requirements_table(rows), f"{out}/requirements_table")
     return rows.orderBy("bank_id")
 

@@ -8,6 +8,7 @@ import math
 import pytest
 
 from ledgerlens.operators import metrics, report
+from ledgerlens.plans import runs
 
 D = dt.date(2024, 1, 1)
 SCHEMA = ("bank_id string, metric_date date, tier1_capital double, risk_weighted_assets double, "
@@ -101,7 +102,7 @@ def test_edge_cases(spark):
     assert (got["n5"].npl_ratio, got["n5"].npl_status) == (None, "FAIL")
 
 
-def test_report_tables(sample):
+def test_report_tables(sample, tmp_path):
     cmp = metrics.benchmark_comparison(sample)
     s = report.compliance_summary(cmp, dt.datetime(2024, 1, 15, 8, 30)).first()
     assert (s.total, s.passing_car, s.passing_lcr) == (4, 4, 2)
@@ -116,6 +117,8 @@ def test_report_tables(sample):
     series = report.metric_series(cmp).collect()
     axis = {r.metric: r.axis_max for r in series}
     assert abs(axis["CAR"] - 20.8) < 1e-9 and abs(axis["LCR"] - 195.0) < 1e-9 and abs(axis["NPL"] - 26.0) < 1e-9
+    assert sorted(runs.write_chart_series(cmp, str(tmp_path / "rows")).collect()) == sorted(series)
+    assert runs.write_chart_series(cmp.where("false"), str(tmp_path / "none")).count() == 0
     below = sorted((r.metric, r.bank_id) for r in series if r.below_threshold)
     assert below == [("LCR", "BankB"), ("LCR", "BankD"), ("NPL", "BankC")]
     breach = sorted((r.metric, r.bank_id) for r in series if r.breach)

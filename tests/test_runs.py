@@ -140,7 +140,7 @@ def test_a_stop_before_the_commit_loses_nothing(spark, tmp_path):
     last = max(int(p.name) for p in (ckpt / "commits").iterdir() if p.name.isdigit())
     for p in (ckpt / "commits").glob(f"*{last}*"):
         p.unlink()
-    for p in next(out.glob(f"run=*/batch_id={last}")).glob("*part-*"):
+    for p in next(out.glob(f"run=*/batch={last}")).glob("*part-*"):
         p.unlink()
     streams.latest_ratios_stream(spark, landing, raw.schema, str(out), str(ckpt), files_per_trigger=1)
     assert sorted(map(str, streams.read_comparison(spark, str(out)).collect())) == want
