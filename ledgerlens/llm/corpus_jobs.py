@@ -20,7 +20,7 @@ from ledgerlens.llm import (
     site_quality, subvector_clusters, target_resampling, token_store, toxic_clauses,
 )
 from ledgerlens.llm.columns import stored
-from ledgerlens.session import run_dir
+from ledgerlens.session import run_dir, shared_dir
 from ledgerlens.sources.tables import read_table
 
 
@@ -76,8 +76,8 @@ def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each document holds secrets, as kind:start:end."""
-    found = secret_ledger.scan(_documents(spark, folder), f"{run_dir(spark, 'secret_ledger')}/findings")
+    """Where each document holds secrets, as kind:start:end; texts that an earlier run has scanned are looked up."""
+    found = secret_ledger.scan(_documents(spark, folder), f"{shared_dir(spark)}/ledgerlens/secret_ledger")
 
     def listed(findings: Column) -> Column:
         return F.array_join(F.transform(findings, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")

@@ -4,10 +4,13 @@ Every text is addressed by its content: a blob is the SHA-256 of the text. The
 ledger, a Parquet table, holds the findings of each blob under each version of
 the rules. A scan reads only blobs that the ledger lacks for the current rules,
 appends their findings, and joins them back to every document with that content.
+Several scans may share one ledger, also at the same time.
 """
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 
@@ -42,7 +45,7 @@ RULES = (
          r"-----BEGIN [A-Z ]*PRIVATE KEY-----|gh[pousr]_[A-Za-z0-9]{36,}|eyJ[\w-]{10,}\.[\w-]{10,}\.[\w-]{10,}",
          ("private key", "ghp_", "gho_", "ghu_", "ghs_", "ghr_", "eyj")),
 )
-RULES_VERSION = "1"
+SPREAD = 16  # tasks over which the copies of one text are spread when findings go back to documents
 FINDING = "array<struct<start:int,rule:int,end:int,kind:string>>"
 
 
@@ -75,6 +78,11 @@ def find_secrets(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
         F.concat(*(_spans(text, lower, n, rule) for n, rule in enumerate(rules))))).cast(FINDING)
 
 
+def version_of(rules: tuple[Rule, ...]) -> str:
+    """A name for the rules that changes whenever they do."""
+    return hashlib.sha256(repr(rules).encode()).hexdigest()[:16]
+
+
 def read_ledger(spark: SparkSession, path: str, rules_version: str) -> DataFrame:
     """Findings per blob under one version of the rules; empty if nothing was scanned yet."""
     schema = f"blob binary, findings {FINDING}, rules_version string"
@@ -87,15 +95,14 @@ def read_ledger(spark: SparkSession, path: str, rules_version: str) -> DataFrame
     return ledger.where(F.col("rules_version") == rules_version).select("blob", "findings")
 
 
-def scan(docs: DataFrame, ledger_path: str, rules: tuple[Rule, ...] = RULES, rules_version: str = RULES_VERSION) -> DataFrame:
+def scan(docs: DataFrame, ledger_path: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Scan what the ledger does not cover yet; return doc_id and findings for every document.
 
     Null texts count as empty, repeated rows share one blob and keep a row
-    each, and an empty table gives an empty result. ``rules_version`` must
-    change whenever ``rules`` do. Appending is atomic per run, so a scan that
-    is stopped is repeated from the last finished one.
+    each, and an empty table gives an empty result. Each scan appends a folder
+    of its own; one that is stopped leaves its blobs to the next.
     """
-    spark = docs.sparkSession
+    spark, rules_version = docs.sparkSession, version_of(rules)
     text = F.coalesce("text", F.lit(""))
     keyed = docs.select("doc_id", F.unhex(F.sha2(text, 256)).alias("blob"), text.alias("text"))
     # One document stands for each unseen blob; only its text is read again.
@@ -105,7 +112,10 @@ def scan(docs: DataFrame, ledger_path: str, rules: tuple[Rule, ...] = RULES, rul
                                    & F.col("k.doc_id").eqNullSafe(F.col("u.doc_id"))).select("k.blob", "k.text")
     (chosen.select("blob", find_secrets(F.col("text"), rules).alias("findings"),
                    F.lit(rules_version).alias("rules_version"))
-     .write.mode("append").partitionBy("rules_version").parquet(ledger_path))
-    found = read_ledger(spark, ledger_path, rules_version).where(F.size("findings") > 0).dropDuplicates(["blob"])
-    return (keyed.select("doc_id", "blob").join(found, "blob", "left")
+     .write.partitionBy("rules_version").parquet(f"{ledger_path}/scan={uuid.uuid4().hex}"))
+    # Few blobs hold secrets; their findings stand in several places, so that no task gets all copies of one.
+    found = (read_ledger(spark, ledger_path, rules_version).where(F.size("findings") > 0).dropDuplicates(["blob"])
+             .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))))
+    place = F.pmod(F.xxhash64("doc_id", F.monotonically_increasing_id()), F.lit(SPREAD)).cast("int")
+    return (keyed.select("doc_id", "blob", place.alias("place")).join(found, ["blob", "place"], "left")
             .select("doc_id", "blob", F.coalesce("findings", F.array().cast(FINDING)).alias("findings")))
