@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -91,10 +91,16 @@ def breach_forecast(
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001),
         ]
     ).fit(train)
-    scored = model.transform(
+    *scaling, regression = model.stages
+    scored = PipelineModel(scaling).transform(
         feats.where((F.col("month") >= F.lit(score_from)) & (F.col("month") <= F.lit(score_until)))
     )
-    return scored.select("bank_id", "month", vector_to_array("probability")[1].alias("probability"))
+    # The regression's own transform sends its training summary to the tasks, and with it the session,
+    # which cannot travel once an Observation has been used in it.
+    weights = F.array(*map(F.lit, regression.coefficients.toArray().tolist()))
+    weighted = F.zip_with(vector_to_array("features"), weights, lambda x, weight: x * weight)
+    log_odds = F.aggregate(weighted, F.lit(0.0), lambda total, x: total + x) + F.lit(regression.intercept)
+    return scored.select("bank_id", "month", (1 / (1 + F.exp(-log_odds))).alias("probability"))
 
 
 def bank_profile_clusters(monthly: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:

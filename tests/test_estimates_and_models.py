@@ -7,6 +7,7 @@ import os
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from ledgerlens import jobs
@@ -98,6 +99,21 @@ def test_forecast_auc_on_held_out_months(spark, data_dir):
     assert str(bounds[2]) >= "2023-01-01" and str(bounds[3]) <= "2024-11-01"
 
 
+def test_forecast_in_a_session_that_has_observed_metrics(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.max("id").alias("most")).collect()
+    assert seen.get == {"most": 2}
+    # Made-up banks: the first three stay below the capital minimum, the others above it.
+    capital = F.when(F.col("bank") < 3, 5.0).otherwise(12.0) + F.col("n") % 3
+    monthly = spark.range(6).withColumnRenamed("id", "bank").crossJoin(spark.range(30).withColumnRenamed("id", "n")).select(
+        F.concat(F.lit("b"), "bank").alias("bank_id"), F.expr("add_months(DATE'2021-01-01', int(n))").alias("month"),
+        capital.alias("tier1_capital"), F.lit(100.0).alias("risk_weighted_assets"), F.lit(9.0).alias("liquid_assets"),
+        F.lit(8.0).alias("cash_outflows_30d"), F.lit(1.0).alias("non_performing_loans"), F.lit(50.0).alias("total_loans"))
+    scored = models.breach_forecast(monthly).collect()
+    assert len(scored) == 6 * 6
+    assert all((r.probability > 0.5) == (r.bank_id < "b3") and 0 <= r.probability <= 1 for r in scored)
+
+
 def test_group_consolidation_matches_sums(spark, folder):
     parents = {r.bank_id: r.ultimate_parent_id for r in jobs.ultimate_parents(spark, folder).collect()}
     sums = {}
