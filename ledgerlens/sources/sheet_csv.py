@@ -200,18 +200,26 @@ def located_lines(text: DataFrame, folder: str) -> DataFrame:
                        F.col("_metadata.file_block_start").alias("split"), F.col("value").alias("line"))
 
 
-def numbered_lines(lines: DataFrame) -> DataFrame:
+def numbered_lines(lines: DataFrame, without: DataFrame | None = None) -> DataFrame:
     """Lines with their number in the file, for rows in reading order with columns file_name, split and line.
 
-    A split is read by one task in order, so a line's place in its split is
-    known at once; the line counts of the file's earlier splits are added.
+    A line's place in its split follows from the reading order; the line
+    counts of the file's earlier splits are added where there are any. Files
+    named in the ``file_name`` column of ``without`` are left out. Tables with
+    a row per file are joined by shuffling, since their size follows the input.
     """
-    read = lines.withColumn("_at", F.monotonically_increasing_id()).checkpoint()
-    splits = read.groupBy("file_name", "split").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    in_split = Window.partitionBy("file_name", "split").orderBy("_at")
+    placed = lines.withColumn("_at", F.monotonically_increasing_id()).select(
+        "file_name", "split", "line", F.row_number().over(in_split).alias("_place"))
+    if without is not None:
+        placed = placed.join(without.hint("merge"), "file_name", "left_anti")
+    placed = placed.checkpoint()
+    sizes = placed.groupBy("file_name", "split").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    line_no = (F.col("_before") + F.col("_at") - F.col("_first") + 1).cast("int")
-    return read.join(splits, ["file_name", "split"]).select("file_name", line_no.alias("line_no"), "line")
+    before = sizes.select("file_name", "split", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    numbered = placed.where(F.col("split") == 0).withColumn("_before", F.lit(0)).unionByName(
+        placed.where(F.col("split") > 0).join(before.hint("merge"), ["file_name", "split"]))
+    return numbered.select("file_name", (F.col("_before") + F.col("_place")).cast("int").alias("line_no"), "line")
 
 
 def read_upload_lines(spark: SparkSession, folder: str) -> DataFrame:

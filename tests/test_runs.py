@@ -130,6 +130,21 @@ def test_large_uploads_keep_their_line_numbers_across_splits(spark, tmp_path):
     assert sorted((r.line_no, r.bank_id) for r in got) == [(i, f"{i:03d}") for i in range(3, 400)]
 
 
+def test_line_numbers_send_no_table_of_files_to_every_task(spark):
+    from ledgerlens.sources import sheet_csv
+
+    # Made-up lines of three files, the second one read in two splits.
+    lines = spark.createDataFrame(
+        [("a", 0, "a1"), ("a", 0, "a2"), ("b", 0, "b1"), ("b", 9, "b2"), ("b", 9, "b3"), ("c", 0, "c1")],
+        "file_name string, split long, line string").coalesce(1)
+    numbered = sheet_csv.numbered_lines(lines, without=spark.createDataFrame([("c",)], "file_name string"))
+    got = sorted(tuple(r) for r in numbered.collect())
+    assert got == [("a", 1, "a1"), ("a", 2, "a2"), ("b", 1, "b1"), ("b", 2, "b2"), ("b", 3, "b3")]
+    plain = sheet_csv.numbered_lines(lines)
+    assert len(plain.collect()) == 6
+    assert "Broadcast" not in plain._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_stop_before_the_commit_loses_nothing(spark, tmp_path):
     raw = spark.createDataFrame(ROWS, SCHEMA)
     landing, out, ckpt = str(tmp_path / "landing"), tmp_path / "out", tmp_path / "ckpt"
