@@ -5,8 +5,8 @@ most of it near some passage, and its rarest words, which carry the answer,
 are there. Every passage with enough of an item's words around it is compared.
 
 The order of the comparisons comes from a latent space: the leading right
-singular vectors of the passages' TF-IDF matrix, found by a randomised SVD
-whose products are summed over tasks. Passages that point the same way as an
+singular vectors of the TF-IDF matrix of all passages and items, found by a
+randomised SVD whose products are summed over tasks. Passages that point the same way as an
 item come first, and a complete copy ends the search. The space decides
 nothing else, so no item is lost when it holds only a part of each.
 """
@@ -19,6 +19,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +28,8 @@ from ledgerlens.llm.remembered import Remembered, worker_state
 
 TERMS = 1 << 14  # words are hashed to this many terms
 RANK = 96
-SAMPLE = 2_000  # documents that the latent space is fitted on, at most; document frequencies cover all
-PASSAGE, STEP = 32, 12  # words in a passage, words between the starts of two
+PASSAGE, STEP = 32, 12  # words in a passage, words between the starts of two; a passage spans two steps and a part
+AT_ONCE = 4_096  # passages whose products are computed together
 SHORT = 12  # any text may hold most words of an item with fewer words than this
 COMMON = 1.9  # inverse document frequency up to which a word tells little, about 15 % of documents
 LEAST_TELLING = 3  # less common words of a short item that must be there, unless it is held word for word
@@ -54,67 +55,121 @@ def _codes(text: str) -> np.ndarray:
     return np.fromiter(map(_known()[0].__getitem__, words), np.int64, len(words))
 
 
-def _summed(docs: DataFrame, part: Callable[[Iterator[tuple[str, float]]], np.ndarray], width: int) -> np.ndarray:
-    """Sum over tasks of a TERMS x ``width`` matrix that ``part`` computes from a task's texts and weights."""
+def with_codes(texts: DataFrame) -> DataFrame:
+    """Add ``codes``, the terms of the words of ``text`` as 16-bit integers; ``text`` must not be null."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = part(x for batch in batches for x in zip(*(c.to_pylist() for c in batch.columns)))
-        for at in range(0, TERMS, 4096):
-            values = pa.FixedSizeListArray.from_arrays(pa.array(rows[at:at + 4096].astype(np.float32).ravel()), width).cast(pa.list_(pa.float32()))
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(at, at + 4096)), values], ["row", "values"])
+        for batch in batches:
+            codes = [_codes(x.as_py()).astype(np.int16).tobytes() for x in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(codes, pa.binary())], [*batch.schema.names, "codes"])
 
-    added = docs.mapInArrow(run, "row long, values array<float>").groupBy("row").agg(
+    return texts.mapInArrow(run, texts.withColumn("codes", F.lit(b"")).schema)
+
+
+def _summed(coded: DataFrame, part: Callable[[Iterator[tuple[np.ndarray, float]]], np.ndarray], height: int, width: int) -> np.ndarray:
+    """Sum over tasks of a ``height`` x ``width`` matrix that ``part`` computes from a task's codes and weights."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = part((np.frombuffer(codes, np.int16), weight) for batch in batches for codes, weight in zip(*(c.to_pylist() for c in batch.columns)))
+        for at in range(0, height, 4096):
+            some = rows[at:at + 4096]
+            values = pa.FixedSizeListArray.from_arrays(pa.array(some.astype(np.float32).ravel()), width).cast(pa.list_(pa.float32()))
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(at, at + len(some))), values], ["row", "values"])
+
+    added = coded.select("codes", "weight").mapInArrow(run, "row long, values array<float>").groupBy("row").agg(
         *(F.sum(F.col("values")[i]).alias(f"v{i}") for i in range(width)))
-    out = np.zeros((TERMS, width))
-    table = added.toArrow()  # one row per term
+    out = np.zeros((height, width))
+    table = added.toArrow()  # one row per row of the matrix
     out[table.column(0).to_numpy()] = np.column_stack([c.to_numpy() for c in table.columns[1:]])
     return out
 
 
-def document_frequencies(docs: DataFrame) -> np.ndarray:
+def document_frequencies(coded: DataFrame) -> np.ndarray:
     """In how many documents each term occurs."""
 
-    def count(texts: Iterator[tuple[str, float]]) -> np.ndarray:
+    def count(texts: Iterator[tuple[np.ndarray, float]]) -> np.ndarray:
         total = np.zeros((TERMS, 1))
-        for text, _ in texts:
-            total[np.unique(_codes(text))] += 1
+        for codes, _ in texts:
+            total[np.unique(codes)] += 1
         return total
 
-    return _summed(docs.select(F.coalesce("text", F.lit("")).alias("text"), F.lit(1.0).alias("weight")), count, 1)[:, 0]
+    return _summed(coded, count, TERMS, 1)[:, 0]
 
 
 def _starts(n_words: int) -> np.ndarray:
     return np.arange(0, max(1, n_words - PASSAGE + STEP), STEP)
 
 
-def latent_space(sample: DataFrame, idf: np.ndarray, rank: int = RANK) -> np.ndarray:
-    """Leading right singular vectors (terms x rank) of the TF-IDF matrix of the sample's passages.
+def _steps(texts: Iterator[tuple[np.ndarray, float]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The texts cut into steps, one row of terms each, and the weights of the passages that start there.
+
+    The term TERMS fills what is missing at the end of a text. Two more steps
+    than weights are given at a time, for the passages that start last.
+    """
 
-    ``sample`` has texts and the weight that each one's passages get.
+    def cut() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        terms, weights = np.concatenate(held).reshape(-1, STEP).astype(np.intp), np.concatenate(weighed)
+        for at in range(0, len(weights) - 2, AT_ONCE):
+            end = min(at + AT_ONCE, len(weights) - 2)
+            yield terms[at:end + 2], weights[at:end]
+
+    held, weighed, size = [], [], 0
+    for codes, weight in texts:
+        if len(codes):
+            n_passages = len(_starts(len(codes)))
+            held.append(np.full((n_passages + 2) * STEP, TERMS, np.int16))
+            held[-1][:len(codes)] = codes
+            weighed.append(np.repeat([weight, 0.0], [n_passages, 2]))
+            size += n_passages
+        if size >= AT_ONCE:
+            yield from cut()
+            held, weighed, size = [], [], 0
+    if held:
+        yield from cut()
+
+
+def _over_passages(whole: np.ndarray, part: np.ndarray) -> np.ndarray:
+    """Sums over passages from those over steps and over the part of a step that ends a passage."""
+    return whole[:-2] + whole[1:-1] + part[2:]
+
+
+def latent_space(coded: DataFrame, idf: np.ndarray, rank: int = RANK) -> np.ndarray:
+    """Leading right singular vectors (terms x rank) of the TF-IDF matrix of all passages.
+
+    ``coded`` has the codes of texts and the weight that each one's passages
+    get. Random sums of passages span the space roughly; the products of all
+    passages with that span then give the directions that matter most in it.
     """
-    n_columns = rank + 8
-
-    def gram(basis: np.ndarray) -> np.ndarray:
-        """A'A times ``basis`` for the matrix A of all passages."""
-        basis = basis.astype(np.float32)  # it travels to every task
-
-        def part(texts: Iterator[tuple[str, float]]) -> np.ndarray:
-            out = np.zeros((TERMS, n_columns))
-            for text, weight in texts:
-                terms, place = np.unique(_codes(text), return_inverse=True)
-                starts = _starts(len(place))
-                passages = np.zeros((len(starts), len(terms)))
-                for row, start in zip(passages, starts):
-                    np.add.at(row, place[start:start + PASSAGE], 1.0)
-                passages *= idf[terms]
-                passages *= weight / np.maximum(np.linalg.norm(passages, axis=1, keepdims=True), 1e-9)
-                out[terms] += passages.T @ (passages @ basis[terms])
-            return out
-        return _summed(sample, part, n_columns)
-
-    basis = np.random.default_rng(7).standard_normal((TERMS, n_columns))
-    basis = np.linalg.qr(gram(basis))[0]
-    values, vectors = np.linalg.eigh(basis.T @ gram(basis))
+    n_columns, last = rank + 8, PASSAGE - 2 * STEP
+    idf = np.append(idf, 0.0).astype(np.float32)
+
+    def scales(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        squares = idf[terms] ** 2
+        return weights / np.sqrt(np.maximum(_over_passages(squares.sum(axis=1), squares[:, :last].sum(axis=1)), 1e-18))
+
+    def random_sums(texts: Iterator[tuple[np.ndarray, float]]) -> np.ndarray:
+        random = np.random.default_rng(TaskContext.get().partitionId())
+        out = np.zeros((TERMS + 1) * n_columns)
+        for terms, weights in _steps(texts):
+            signed = scales(terms, weights) * random.choice([-1.0, 1.0], len(weights))
+            passages = np.concatenate([terms[:-2], terms[1:-1], terms[2:, :last]], axis=1)
+            places = passages * n_columns + random.integers(n_columns, size=(len(weights), 1))
+            np.add.at(out, places.ravel(), (idf[passages] * signed[:, None]).ravel())
+        return out.reshape(-1, n_columns)[:TERMS]
+
+    basis = np.linalg.qr(_summed(coded, random_sums, TERMS, n_columns))[0]
+    weighted = np.vstack([basis, np.zeros(n_columns)]).astype(np.float32) * idf[:, None]  # it travels to every task
+
+    def products(texts: Iterator[tuple[np.ndarray, float]]) -> np.ndarray:
+        out = np.zeros((n_columns, n_columns))
+        for terms, weights in _steps(texts):
+            part = sum(weighted[terms[:, i]] for i in range(last))
+            whole = part + sum(weighted[terms[:, i]] for i in range(last, STEP))
+            projected = _over_passages(whole, part) * scales(terms, weights).astype(np.float32)[:, None]
+            out += projected.T @ projected
+        return out
+
+    values, vectors = np.linalg.eigh(_summed(coded, products, n_columns, n_columns))
     return (basis @ vectors[:, np.argsort(-values)[:rank]]).astype(np.float32)
 
 
@@ -189,15 +244,13 @@ class Items:
             return float(f" {' '.join(wanted)} " in f" {' '.join(filter(None, near))} ")
         return common_subsequence(wanted, near) / len(wanted)
 
-    def matches(self, text: str) -> list[tuple[int, float]]:
-        """Items that a text holds, with the share of their words found in order."""
-        split = text.split()
-        if not split or not self.ids:
+    def matches(self, text: str, codes: np.ndarray) -> list[tuple[int, float]]:
+        """Items that a text with these codes holds, with the share of their words found in order."""
+        possible = self._possible(codes).tolist() if len(codes) and self.ids else []
+        if not possible:
             return []
-        terms, bare_words = _known()
-        codes = np.fromiter(map(terms.__getitem__, split), np.int64, len(split))
-        found = []
-        for item in self._possible(codes).tolist():
+        split, bare_words, found = text.split(), _known()[1], []
+        for item in possible:
             best, around = 0.0, len(self.words[item])
             for start in self._passages(codes, item):
                 near = list(map(bare_words.__getitem__, split[max(0, start - around):start + PASSAGE + around]))
@@ -215,21 +268,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Null and empty texts hold nothing, items without words are ignored,
     repeated rows are judged alike, and an empty table gives an empty result.
     """
-    n_docs = docs.count()
-    idf = np.log((1 + n_docs) / (1 + document_frequencies(docs)))
+    # Stored, so that every text is split into words once and the row numbers stay the same.
+    texts = stored(with_codes(docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
+        F.monotonically_increasing_id().alias("row"))), "leak_texts")
+    coded, n_docs = texts.select("codes", F.lit(1.0).alias("weight")), texts.count()
+    idf = np.log((1 + n_docs) / (1 + document_frequencies(coded)))
     items = stored(benchmark.where(F.col("text").rlike(r"\S")).select("item_id", "text").distinct(), "benchmark_items")
-    share = min(1.0, SAMPLE / max(n_docs, 1))
-    # Items weigh as much as all sampled passages together, so that the space tells them apart.
-    weight = (min(SAMPLE, n_docs) * 40 / max(items.count(), 1)) ** 0.5
-    sample = stored(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * share))
-                    .select(F.coalesce("text", F.lit("")).alias("text"), F.lit(1.0).alias("weight"))
-                    .union(items.select("text", F.lit(weight))), "latent_sample")
-    space = latent_space(sample.where(F.col("text").rlike(r"\S")), idf)
-    n_blocks = max(1, -(-items.count() // ITEMS_AT_ONCE))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
-                        F.monotonically_increasing_id().alias("row"))
-    if n_blocks > 1:  # the row numbers must stay the same for every block
-        texts = stored(texts, "leak_texts")
+    n_items = items.count()
+    # Items weigh about as much as all documents together, so that the space tells them apart.
+    weight = (n_docs * 40 / max(n_items, 1)) ** 0.5
+    space = latent_space(coded.union(with_codes(items.select("text")).select("codes", F.lit(weight))), idf)
+    n_blocks = max(1, -(-n_items // ITEMS_AT_ONCE))
     schema = "doc_id long, row long, leaks array<struct<item_id:long,share:double>>"
     found = None
     for block in range(n_blocks):
@@ -239,9 +289,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch], chosen: list = chosen) -> Iterator[pa.RecordBatch]:
             own = Items(chosen, space, idf)
             for batch in batches:
-                leaks = [[{"item_id": i, "share": s} for i, s in own.matches(x.as_py())] for x in batch.column(1)]
+                leaks = [[{"item_id": i, "share": s} for i, s in own.matches(text.as_py(), np.frombuffer(codes.as_py(), np.int16))]
+                         for text, codes in zip(batch.column("text"), batch.column("codes"))]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), batch.column(2), pa.array(leaks, pa.list_(pa.struct([("item_id", pa.int64()), ("share", pa.float64())])))], ["doc_id", "row", "leaks"])
+                    [batch.column("doc_id"), batch.column("row"), pa.array(leaks, pa.list_(pa.struct([("item_id", pa.int64()), ("share", pa.float64())])))], ["doc_id", "row", "leaks"])
 
         rows = texts.mapInArrow(run, schema)
         found = rows if found is None else found.union(rows)
