@@ -6,6 +6,7 @@ import hashlib
 import random
 
 import corpus_pipeline
+from ledgerlens.llm import latent_leaks
 
 
 def _prose(rng: random.Random, n: int) -> str:
@@ -54,3 +55,22 @@ def test_stages_judge_rows_not_ids(spark, tmp_path):
     assert sorted(map(tuple, left.collect()), key=repr) == sorted(clean, key=repr)
     one = corpus_pipeline.keep_one_copy(spark, spark.createDataFrame(clean, docs.schema), str(tmp_path))
     assert sorted(map(tuple, one.collect()), key=repr) == sorted(clean[1:], key=repr)
+
+
+def test_leak_stage_learns_from_every_document(spark, tmp_path, monkeypatch):
+    rng = random.Random(9)
+    item = _prose(rng, 30)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    # Made-up documents, the last of which holds the benchmark item.
+    rows = [(i, _prose(rng, 30), "en", "s1") for i in range(2300)] + [(2300, f"{_prose(rng, 30)} {item}", "en", "s1")]
+    fitted, fit = [], latent_leaks.latent_space
+
+    def watched(texts, idf):
+        fitted.append(texts.count())
+        return fit(texts, idf)
+
+    monkeypatch.setattr(latent_leaks, "latent_space", watched)
+    left = corpus_pipeline.drop_benchmark_leaks(
+        spark, spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), str(tmp_path))
+    assert {r.doc_id for r in left.collect()} == set(range(2300))
+    assert fitted == [len(rows) + 1]
