@@ -19,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,23 +39,28 @@ class WordEncoder:
     """Ids of whole texts, word by word.
 
     The tokenizer drops white space and never joins characters across it, so
-    a text's ids are those of its space-separated words one after another. It
-    also lowers case and parts letters from punctuation; words that differ
-    only in that share the ids of their letters. Every word is encoded once for
-    many texts: those of letters alone go through the tokenizer as one long
-    text, which is cut again after each token that ends a word.
+    a text's ids are those of its words one after another. It also lowers case
+    and parts letters from punctuation; words that differ only in that share
+    the ids of their letters. Every word is encoded once for many texts:
+    letters in lower case, which the tokenizer would neither change nor part,
+    go straight to its model as one long text, which is cut again after each
+    token that ends a word. Arrow splits the texts, tells which words differ
+    and joins their ids.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        self._letters = Tokenizer(self._tokenizer.model)
+        self._letters.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         vocabulary = self._tokenizer.get_vocab()
         self.kind = np.dtype("<u2" if max(vocabulary.values()) < 1 << 16 else "<u4")
         self._ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self._plain = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,]?)")
+        self._plain = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([!-/:-@\\[-`{-~]*)")
         self._words: dict[str, bytes] = {}
 
     def _add(self, words: list[str]) -> None:
@@ -62,26 +68,37 @@ class WordEncoder:
             self._words[word] = np.array(found.ids, self.kind).tobytes()
 
     def _add_letters(self, words: list[str]) -> None:
-        ids = np.array(self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, self.kind)
+        ids = np.array(self._letters.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, self.kind)
         cuts = ((np.flatnonzero(self._ends[ids]) + 1) * ids.itemsize).tolist()
         if len(cuts) != len(words):  # a vocabulary that marks the ends of words in another way
             return self._add(words)
         data = ids.tobytes()
         self._words.update(zip(words, map(data.__getitem__, map(slice, [0, *cuts], cuts))))
 
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of words not met before."""
+        known = self._words
+        parts = {word: found.groups() for word in words if (found := self._plain.fullmatch(word))}
+        marks = {mark for _, mark in parts.values()}
+        self._add(list(marks.union(word for word in words if word not in parts).difference(known)))
+        lowered = [stem.lower() for stem, _ in parts.values()]
+        self._add_letters(list(set(lowered).difference(known)))
+        for (word, (_, mark)), stem in zip(parts.items(), lowered):
+            known[word] = known[stem] + known[mark] if mark else known[stem]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian integers of the width of ``kind``."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = set().union([".", ","], *split).difference(self._words)
-        parts = {word: found.groups() for word in new if (found := self._plain.fullmatch(word))}
-        self._add([word for word in new if word not in parts])
-        self._add_letters(list({stem.lower() for stem, _ in parts.values()}.difference(self._words)))
-        known = self._words
-        for word, (stem, mark) in parts.items():
-            known[word] = known[stem.lower()] + known[mark] if mark else known[stem.lower()]
-        out = [b"".join(map(known.__getitem__, words)) for words in split]
-        forget_latest(known, WORDS_HELD)
-        return out
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        coded = split.values.dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        found = list(map(self._words.get, words))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        self._learn([words[i] for i in new])
+        for i in new:
+            found[i] = self._words[words[i]]
+        forget_latest(self._words, WORDS_HELD)
+        ids = pa.array(found, pa.large_binary()).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), pa.scalar(b"", pa.large_binary())).to_pylist()
 
 
 def _shared(docs: DataFrame, folder: str) -> str:
