@@ -99,7 +99,8 @@ def cutoffs(shares: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), *(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES)), "quality_sketches")
     by_site = named(sites, "site", ["lang", "source"])
     by_lang = named(merged(sites, ["lang"]), "lang", ["lang"]).withColumnRenamed("lang", "_lang")
-    overall = named(merged(sites, []), "all", [])
+    # Without documents there is nothing to merge, and an empty sketch has no quantiles.
+    overall = named(merged(sites, []).where(F.col("n") > 0), "all", [])
 
     def leaning(m: str) -> Column:
         def blend(own: str, n: str, wider: Column) -> Column:
